@@ -187,7 +187,17 @@ def quality_report(silver: DataFrame, days: DataFrame, rules: list[Rule] | None
     """One row per calendar day and rule: observed count, pass/fail and a message."""
     rules = default_rules() if rules is None else rules
     scored = with_results(quality_profile(silver, days, rules, by), rules)
-    return scored.select(*by, F.inline("results"))
+    return scored.select(*by, expand_results())
+
+
+def expand_results() -> Column:
+    """One row per element of ``results``.
+
+    The array always holds every rule, so the outer form gives the same rows;
+    it also keeps the optimizer from inferring a filter over the whole results
+    expression, whose constraint set grows exponentially with the rule count.
+    """
+    return F.inline_outer("results")
 
 
 def gate_from_results(scored: DataFrame, by=spec.DAY_KEY) -> DataFrame:

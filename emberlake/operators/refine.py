@@ -184,6 +184,6 @@ def malformed_value_counts(envelopes: DataFrame, items: DataFrame, decimals: dic
     joined = docs.join(per_doc, "envelope_id")
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("malformed")) for c in checks])
     return (
-        joined.select("network_id", "logical_date", F.inline(cells))
+        joined.select("network_id", "logical_date", F.inline_outer(cells))
         .where(F.col("malformed") > 0)
     )

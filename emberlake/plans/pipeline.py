@@ -35,7 +35,7 @@ class DailyPlan:
         return q.with_results(self.profile(), self.rules)
 
     def report(self) -> DataFrame:
-        return self.scored().select("network_id", "logical_date", q.F.inline("results"))
+        return self.scored().select("network_id", "logical_date", q.expand_results())
 
     def gate(self) -> DataFrame:
         return q.gate_from_results(self.scored())

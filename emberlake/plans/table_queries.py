@@ -124,7 +124,7 @@ def quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 17 rule results of every network-day."""
-    return _scored(load_tables(spark, folder)).select("network_id", "logical_date", F.inline("results"))
+    return _scored(load_tables(spark, folder)).select("network_id", "logical_date", q.expand_results())
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,10 @@ from emberlake.functions.util import as_col
 NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # NaN and infinities, any case, white space around allowed.
 SPECIAL_NUMBER_TEXT = r"^\s*(?i:[+-]?(nan|inf|infinity))\s*$"
-# Exact decimal carrier for rounding on the written value; wider values round as doubles.
+# Plain decimals that fit a compact (long-backed) decimal exactly: the fast path.
+_COMPACT_TEXT = r"^[+-]?\d{1,12}(\.\d{0,6})?$"
+_COMPACT = DecimalType(18, 6)
+# Exact decimal carrier for other spellings; wider values round as doubles.
 _EXACT = DecimalType(38, 18)
 
 
@@ -39,7 +42,8 @@ def parse_measure(text, decimals: int, strict: bool = False) -> Column:
     exact = t.try_cast(_EXACT)
     as_double = t.try_cast("double")
     value = (
-        F.when(t.rlike(NUMBER_TEXT), F.coalesce(F.round(exact, decimals).cast("double"), F.round(as_double, decimals)))
+        F.when(t.rlike(_COMPACT_TEXT), F.round(t.try_cast(_COMPACT), decimals).cast("double"))
+        .when(t.rlike(NUMBER_TEXT), F.coalesce(F.round(exact, decimals).cast("double"), F.round(as_double, decimals)))
         .when(t.rlike(SPECIAL_NUMBER_TEXT), as_double)
     )
     if not strict:

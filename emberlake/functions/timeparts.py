@@ -14,7 +14,6 @@ from emberlake.functions.util import as_col
 # ISO-8601 reading time: date, 'T', hh:mm:ss, optional fraction, optional offset
 # (Z, +hh:mm or -hh:mm). Without an offset the time is UTC.
 ISO_INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 # Bronze keys and folders end in .../YYYY/MM/DD/<file>.
 _KEY_DAY = r"(\d{4})/(\d{2})/(\d{2})/[^/]*$"
 MICROS_PER_DAY = 86_400_000_000
@@ -32,7 +31,10 @@ def iso_instant(text, strict: bool = False) -> Column:
     other unparseable text fails the task with the offending value.
     """
     t = as_col(text)
-    zoned = F.when(t.rlike(_HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the pattern matched, an offset is present exactly when the text ends
+    # in Z or has a sign six characters from its end (cheaper than a second regex).
+    has_offset = (F.substring(t, -1, 1) == "Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
     parsed = F.when(t.rlike(ISO_INSTANT_TEXT), zoned.try_cast("timestamp"))
     if not strict:
         return parsed

@@ -104,9 +104,28 @@ def refine_readings(
     items: DataFrame,
     strict: bool = False,
     at: dt.datetime | None = None,
+    decimals: dict[str, int] | None = None,
+    levels=spec.ALERT_LEVELS,
 ) -> DataFrame:
-    """Silver rows: each network-day's current document unnested, kept to its day, typed and flagged."""
-    return refine_records(current_items(envelopes, items), strict=strict, at=at)
+    """Silver rows: each network-day's current document unnested, kept to its day, typed and flagged.
+
+    Reading times are parsed on the items before the join and their UTC day
+    becomes a second join key, so the day filter runs inside the (broadcast)
+    hash join and every time is parsed exactly once.
+    """
+    docs = (
+        current_documents(envelopes)
+        .where(F.col("logical_date").isNotNull())
+        .select(F.col("envelope_id").alias("doc_id"), "network_id", "logical_date")
+    )
+    parsed = items.withColumn("timestamp", iso_instant("timestamp", strict=strict)).withColumn("reading_day", utc_date("timestamp"))
+    # Null-safe keys keep the optimizer from copying the parse into an inferred
+    # not-null filter on the scan; documents never have a NULL day here.
+    small = bounded_broadcast(docs)
+    on = (parsed["envelope_id"] == small["doc_id"]) & parsed["reading_day"].eqNullSafe(small["logical_date"])
+    kept = parsed.join(small, on).drop("doc_id", "reading_day")
+    typed = normalize_measures(kept, decimals, strict=strict)
+    return stamp_ingestion(flag_alerts(typed, levels=levels), at).select(*spec.SILVER_COLUMNS)
 
 
 def dated_items(envelopes: DataFrame, items: DataFrame) -> DataFrame:

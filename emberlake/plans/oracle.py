@@ -302,10 +302,6 @@ def _checks(*kinds: str) -> str:
 
 ZONE_RISK_DAILY_SQL = PIPELINE + "\nSELECT * FROM zone"
 SENSOR_OPS_DAILY_SQL = PIPELINE + "\nSELECT * FROM sensor"
-ZONE_HISTORY_SQL = (
-    PIPELINE
-    + "\nSELECT * FROM zone WHERE zone_id = 'zone-q000' AND date BETWEEN DATE '2026-05-01' AND DATE '2026-05-30' ORDER BY date DESC, zone_name ASC NULLS LAST"
-)
 DUPLICATE_KEY_LISTING_SQL = (
     "WITH "
     + ",".join([DOC_DAYS, CURRENT_DOCS, PARSED, SILVER])
@@ -392,7 +388,6 @@ def oracle_queries() -> dict[str, str]:
         "duplicate_key_listing": DUPLICATE_KEY_LISTING_SQL,
         "zone_risk_daily": ZONE_RISK_DAILY_SQL,
         "sensor_ops_daily": SENSOR_OPS_DAILY_SQL,
-        "zone_history": ZONE_HISTORY_SQL,
         "mart_reconciliation": MART_RECONCILIATION_SQL,
         "gated_publish": GATED_PUBLISH_SQL,
         "backfill_range": BACKFILL_RANGE_SQL,

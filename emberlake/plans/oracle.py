@@ -363,6 +363,37 @@ FROM w LEFT JOIN c USING (envelope_id)"""
 )
 
 
+SENSOR_SILENCE_SQL = (
+    "WITH "
+    + ",".join([DOC_DAYS, CURRENT_DOCS, PARSED, SILVER, CALENDAR])
+    + """,
+present AS (SELECT network_id, logical_date, sensor_id, max(timestamp) AS last_seen
+            FROM silver WHERE sensor_id IS NOT NULL GROUP BY network_id, logical_date, sensor_id)
+SELECT p.network_id, CAST(p.logical_date + INTERVAL 1 DAY AS DATE) AS logical_date, p.sensor_id, p.last_seen
+FROM present p
+WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.network_id = p.network_id AND q.sensor_id = p.sensor_id AND q.logical_date = p.logical_date + INTERVAL 1 DAY)
+  AND EXISTS (SELECT 1 FROM calendar c WHERE c.network_id = p.network_id AND c.logical_date = p.logical_date + INTERVAL 1 DAY)"""
+)
+
+_NULLS = " + ".join(f"null_{c}" for c in MEASURES)
+_BAD = " + ".join(f"bad_{c}" for c in MEASURES)
+QUALITY_TREND_SQL = (
+    PIPELINE
+    + f""",
+base AS (SELECT network_id, logical_date, row_count, row_count * 5 AS cells, {_NULLS} AS nulls, {_BAD} AS bad FROM profile),
+trail AS (
+  SELECT b.network_id, b.logical_date, sum(p.nulls) AS t_nulls, sum(p.bad) AS t_bad, sum(p.cells) AS t_cells
+  FROM base b LEFT JOIN base p ON p.network_id = b.network_id AND p.logical_date >= b.logical_date - INTERVAL 7 DAY AND p.logical_date < b.logical_date
+  GROUP BY b.network_id, b.logical_date)
+SELECT b.network_id, b.logical_date, b.row_count,
+  CASE WHEN b.cells > 0 THEN b.nulls / b.cells END AS null_share,
+  CASE WHEN b.cells > 0 THEN b.bad / b.cells END AS bad_share,
+  CASE WHEN t.t_cells > 0 THEN t.t_nulls / t.t_cells END AS trailing_null_share,
+  CASE WHEN t.t_cells > 0 THEN t.t_bad / t.t_cells END AS trailing_bad_share
+FROM base b JOIN trail t USING (network_id, logical_date)"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the queries whose result the SQL states exactly."""
     return {
@@ -393,4 +424,6 @@ def oracle_queries() -> dict[str, str]:
         "backfill_range": BACKFILL_RANGE_SQL,
         "land_raw": LAND_RAW_SQL,
         "read_envelopes": READ_ENVELOPES_SQL,
+        "sensor_silence": SENSOR_SILENCE_SQL,
+        "quality_trend": QUALITY_TREND_SQL,
     }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.operators import calendar, documents, quality as q, refine, rollup
+from emberlake.operators import calendar, documents, health, quality as q, refine, rollup
 from emberlake.plans.backfill import backfill_range as run_backfill
 from emberlake.plans.pipeline import checked_days
 from emberlake.plans.publish import gated_publish as run_publish
@@ -101,12 +101,14 @@ def malformed_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 def refine_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver written by the refinement, read back from its day folders."""
     t = load_tables(spark, folder)
-    from emberlake.plans.publish import LakePaths, read_silver
+    from emberlake.plans.publish import LakePaths, audit_documents, read_silver
     from emberlake.sources.days import write_days
 
     root = fresh_folder(spark, "lake")
     silver = refine.refine_readings(t.envelopes, t.reading_items)
     write_days(silver, LakePaths(root).silver, prefix=("network_id",), days=checked_days(t))
+    docs = documents.current_documents(t.envelopes).select("envelope_id", "network_id", "logical_date")
+    audit_documents(t, docs, LakePaths(root).audit)
     return read_silver(spark, root)
 
 
@@ -214,3 +216,15 @@ def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "bronze")
     bronze.land_raw(bronze.documents_from_tables(t.envelopes, t.reading_items), root)
     return bronze.envelope_summary(bronze.read_envelopes(spark, root))
+
+
+def sensor_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that went silent: reported on a network's previous day, not on this one."""
+    t = load_tables(spark, folder)
+    return health.sensor_silence(_silver(t), checked_days(t))
+
+
+def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per network-day NULL and out-of-range shares against the trailing seven days."""
+    t = load_tables(spark, folder)
+    return health.quality_trend(_scored(t))

@@ -170,14 +170,29 @@ def window_audit(envelopes: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def drop_log(docs: DataFrame, items: DataFrame, silver_rows: DataFrame) -> DataFrame:
+    """Received, kept and dropped readings of each refined (current) document.
+
+    ``docs`` has ``envelope_id``, ``network_id`` and ``logical_date`` of the
+    documents refined; ``silver_rows`` has the Silver row count of each
+    network-day. With one current document per network-day, kept is that
+    count, so only the item count per document is computed (one column).
+    """
+    received = items.join(docs.select("envelope_id"), "envelope_id", "left_semi").groupBy("envelope_id").agg(
+        F.count("*").alias("received")
+    )
+    joined = docs.join(received, "envelope_id", "left").join(silver_rows, ["network_id", "logical_date"], "left")
+    got = F.coalesce(F.col("received"), F.lit(0)).cast("long")
+    kept = F.coalesce(F.col("silver_rows"), F.lit(0)).cast("long")
+    return joined.select("envelope_id", "network_id", "logical_date", got.alias("received"), kept.alias("kept"), (got - kept).alias("dropped"))
+
+
 def warn_on_drops(audit: DataFrame, sample: int = 20) -> int:
     """Log a warning for documents that dropped readings; returns how many did. Never raises."""
     dropping = audit.where(F.col("dropped") > 0)
     totals = dropping.agg(F.count("*").alias("docs"), F.sum("dropped").alias("rows")).first()
     if totals and totals["docs"]:
-        examples = ", ".join(
-            f"{r['envelope_id']}:{r['dropped']}" for r in dropping.orderBy("envelope_id").limit(sample).collect()
-        )
+        examples = ", ".join(f"{r['envelope_id']}:{r['dropped']}" for r in dropping.limit(sample).collect())
         log.warning(
             "%d documents dropped %d out-of-window or unparseable readings (e.g. %s)",
             totals["docs"], totals["rows"], examples,

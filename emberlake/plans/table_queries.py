@@ -27,9 +27,17 @@ def _silver(t: LakeTables) -> DataFrame:
 
 
 def _scored(t: LakeTables, silver: DataFrame | None = None) -> DataFrame:
-    silver = _silver(t) if silver is None else silver
+    """Quality profile with rule results per network-day.
+
+    Without ``silver`` the refinement is planned inline: the report reads it
+    through two narrow aggregates in one job, which costs less than writing
+    Silver first. The marts pass staged Silver, which they read three times.
+    """
+    inline = silver is None
+    silver = refine.refine_readings(t.envelopes, t.reading_items) if inline else silver
     rules = q.rules_from_table(t.quality_rules)
-    return stage(q.with_results(q.quality_profile(silver, checked_days(t), rules), rules), "scored")
+    scored = q.with_results(q.quality_profile(silver, checked_days(t), rules), rules)
+    return scored if inline else stage(scored, "scored")
 
 
 def day_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,15 +109,17 @@ def malformed_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 def refine_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver written by the refinement, read back from its day folders."""
     t = load_tables(spark, folder)
-    from emberlake.plans.publish import LakePaths, audit_documents, read_silver
+    from emberlake.plans.publish import LakePaths, read_silver
     from emberlake.sources.days import write_days
 
     root = fresh_folder(spark, "lake")
     silver = refine.refine_readings(t.envelopes, t.reading_items)
     write_days(silver, LakePaths(root).silver, prefix=("network_id",), days=checked_days(t))
+    stored = read_silver(spark, root)
     docs = documents.current_documents(t.envelopes).select("envelope_id", "network_id", "logical_date")
-    audit_documents(t, docs, LakePaths(root).audit)
-    return read_silver(spark, root)
+    counts = stored.groupBy("network_id", "logical_date").agg(F.count("*").alias("silver_rows"))
+    refine.warn_on_drops(refine.drop_log(docs, t.reading_items, counts))
+    return stored
 
 
 def stamp_ingestion(spark: SparkSession, folder: str) -> DataFrame:

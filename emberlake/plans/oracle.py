@@ -394,6 +394,17 @@ FROM base b JOIN trail t USING (network_id, logical_date)"""
 )
 
 
+ZONE_ALERT_STREAKS_SQL = (
+    PIPELINE
+    + """,
+hot AS (SELECT zone_id, zone_name, date, alert_pct,
+          CAST(date - DATE '1970-01-01' AS BIGINT) - row_number() OVER (PARTITION BY zone_id, zone_name ORDER BY date) AS island
+        FROM zone WHERE alert_pct >= 10.0)
+SELECT zone_id, zone_name, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS BIGINT) AS days, max(alert_pct) AS peak_alert_pct
+FROM hot GROUP BY zone_id, zone_name, island"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the queries whose result the SQL states exactly."""
     return {
@@ -426,4 +437,5 @@ def oracle_queries() -> dict[str, str]:
         "read_envelopes": READ_ENVELOPES_SQL,
         "sensor_silence": SENSOR_SILENCE_SQL,
         "quality_trend": QUALITY_TREND_SQL,
+        "zone_alert_streaks": ZONE_ALERT_STREAKS_SQL,
     }

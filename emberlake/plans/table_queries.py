@@ -81,6 +81,12 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return refine.parse_event_time(items, "timestamp", "event_time").select("envelope_id", "timestamp", "event_time")
 
 
+def unnest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rebuilt from relational Bronze, one row per element of their readings array."""
+    t = load_tables(spark, folder)
+    return refine.unnest_records(bronze.documents_from_tables(t.envelopes, t.reading_items))
+
+
 def flatten_record(spark: SparkSession, folder: str) -> DataFrame:
     """Documents rebuilt from relational Bronze, unnested and flattened back to one column per field."""
     t = load_tables(spark, folder)
@@ -238,3 +244,8 @@ def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per network-day NULL and out-of-range shares against the trailing seven days."""
     t = load_tables(spark, folder)
     return health.quality_trend(_scored(t))
+
+
+def zone_alert_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive published days with a zone's alert share at or above 10%."""
+    return rollup.alert_streaks(zone_risk_daily(spark, folder), 10.0)

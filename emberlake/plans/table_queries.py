@@ -223,14 +223,19 @@ def backfill_range(spark: SparkSession, folder: str) -> DataFrame:
 def land_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Land every document rebuilt from relational Bronze; one row per key written."""
     t = load_tables(spark, folder)
-    return bronze.land_raw(bronze.documents_from_tables(t.envelopes, t.reading_items), fresh_folder(spark, "bronze"))
+    return bronze.land_raw(_winning_documents(t), fresh_folder(spark, "bronze"), dedupe=False)
+
+
+def _winning_documents(t: LakeTables) -> DataFrame:
+    """Documents of the winning write of each key, chosen on the envelope table before assembling."""
+    return bronze.documents_from_tables(bronze.latest_per_key(t.envelopes), t.reading_items)
 
 
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Land the documents, then read them back with the declared schema."""
     t = load_tables(spark, folder)
     root = fresh_folder(spark, "bronze")
-    bronze.land_raw(bronze.documents_from_tables(t.envelopes, t.reading_items), root)
+    bronze.land_raw(_winning_documents(t), root, dedupe=False)
     return bronze.envelope_summary(bronze.read_envelopes(spark, root))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each table query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each table query returns.
 
 The lake tables are registered as views under their own names. These
 statements are independent restatements of the query semantics, used by the

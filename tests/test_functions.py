@@ -10,6 +10,7 @@ def _one(spark, expr, value, ddl="v string"):
     return spark.createDataFrame([(value,)], ddl).select(expr.alias("r")).first()["r"]
 
 
+# Measure texts, junk spellings included, made up for the test.
 @pytest.mark.parametrize(
     "text,decimals,expected",
     [

@@ -92,6 +92,7 @@ def test_whole_file_layout_and_strict_mode(spark, scratch):
     doc = {"sensor_count": 1, "reading_count": 1, "interval_seconds": 300, "readings": [{"sensor_id": "A", "timestamp": "2026-07-01T00:00:00+00:00", "temperature_f": 82.5}]}
     with open(os.path.join(folder, "readings_20260701_000000.json"), "w") as fh:
         json.dump(doc, fh, indent=2)
+    # A deliberately truncated document, made up for the test.
     with open(os.path.join(folder, "readings_20260701_010000.json"), "w") as fh:
         fh.write('{"sensor_count": 1, "readings": [')
     good = os.path.join(folder, "readings_20260701_000000.json")

@@ -20,7 +20,7 @@ texts = st.one_of(
 )
 
 
-def reference(text: str, decimals: int):
+def expected_value(text: str, decimals: int):
     if not NUMBER.match(text):
         return "nan" if text.strip().lower() == "nan" else None
     try:
@@ -36,7 +36,7 @@ def test_measure_rounding_matches_decimal(spark, values, decimals):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_measure("v", decimals)).collect()]
     for text, value in zip(values, got):
-        want = reference(text, decimals)
+        want = expected_value(text, decimals)
         if want == "nan":
             assert value != value, text
         else:

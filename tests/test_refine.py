@@ -60,6 +60,7 @@ def test_tie_on_fetch_time_goes_to_larger_id(spark):
 
 
 def test_lenient_junk_becomes_null_and_strict_fails(spark):
+    # Junk measure and time texts, made up for the test.
     items = [item(1, "SNS-001", "2026-07-01T08:00:00Z", temp="junk", hum='"82.5"'), item(1, "SNS-002", "junk")]
     rows = _refined(spark, items).collect()
     assert len(rows) == 1 and rows[0]["temperature_f"] is None and rows[0]["humidity_pct"] is None

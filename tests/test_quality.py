@@ -97,3 +97,12 @@ def test_rules_from_table_round_trip(spark):
     from tests.lake_fixtures import rules_frame
 
     assert q.rules_from_table(rules_frame(spark)) == q.default_rules()
+
+
+def test_report_does_not_depend_on_partitioning(spark):
+    rows = _twelve() + [reading("SNS-001"), reading("SNS-002", temperature_f=None), reading("SNS-003", pm25_ugm3=-1.0)]
+    silver = silver_rows(spark, rows)
+    days = _days(spark, interval=86400)
+    one = sorted(map(tuple, q.quality_report(silver.coalesce(1), days).collect()))
+    many = sorted(map(tuple, q.quality_report(silver.repartition(7, "sensor_id"), days).collect()))
+    assert one == many and len(one) == 17

@@ -89,34 +89,22 @@ def refine_records(
     return stamp_ingestion(flagged, at).select(*spec.SILVER_COLUMNS)
 
 
-def current_items(envelopes: DataFrame, items: DataFrame) -> DataFrame:
-    """Reading items of each network-day's current document, tagged with network and day.
-
-    The current-document table has one row per network-day; it is broadcast
-    only under the measured bound, otherwise joined by shuffle.
-    """
-    docs = current_documents(envelopes).select("envelope_id", "network_id", "logical_date")
-    return items.join(bounded_broadcast(docs), "envelope_id")
-
-
-def refine_readings(
-    envelopes: DataFrame,
+def refine_documents(
     items: DataFrame,
+    docs: DataFrame,
     strict: bool = False,
     at: dt.datetime | None = None,
     decimals: dict[str, int] | None = None,
     levels=spec.ALERT_LEVELS,
 ) -> DataFrame:
-    """Silver rows: each network-day's current document unnested, kept to its day, typed and flagged.
+    """Silver rows from the items of ``docs`` (``envelope_id``, ``network_id``, ``logical_date``).
 
     Reading times are parsed on the items before the join and their UTC day
     becomes a second join key, so the day filter runs inside the (broadcast)
     hash join and every time is parsed exactly once.
     """
-    docs = (
-        current_documents(envelopes)
-        .where(F.col("logical_date").isNotNull())
-        .select(F.col("envelope_id").alias("doc_id"), "network_id", "logical_date")
+    docs = docs.where(F.col("logical_date").isNotNull()).select(
+        F.col("envelope_id").alias("doc_id"), "network_id", "logical_date"
     )
     parsed = items.withColumn("timestamp", iso_instant("timestamp", strict=strict)).withColumn("reading_day", utc_date("timestamp"))
     # Null-safe keys keep the optimizer from copying the parse into an inferred
@@ -128,11 +116,17 @@ def refine_readings(
     return stamp_ingestion(flag_alerts(typed, levels=levels), at).select(*spec.SILVER_COLUMNS)
 
 
-def dated_items(envelopes: DataFrame, items: DataFrame) -> DataFrame:
-    """Every document's items with the document's ``network_id`` and ``logical_date``."""
-    docs = with_logical_date(envelopes).select("envelope_id", "network_id", "logical_date")
-    return items.join(bounded_broadcast(docs), "envelope_id")
-
+def refine_readings(
+    envelopes: DataFrame,
+    items: DataFrame,
+    strict: bool = False,
+    at: dt.datetime | None = None,
+    decimals: dict[str, int] | None = None,
+    levels=spec.ALERT_LEVELS,
+) -> DataFrame:
+    """Silver rows: each network-day's current document unnested, kept to its day, typed and flagged."""
+    docs = current_documents(envelopes).select("envelope_id", "network_id", "logical_date")
+    return refine_documents(items, docs, strict=strict, at=at, decimals=decimals, levels=levels)
 
 def keep_items_in_window(envelopes: DataFrame, items: DataFrame) -> DataFrame:
     """Items of every document kept to that document's own logical day, columns unchanged."""

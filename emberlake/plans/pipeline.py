@@ -1,75 +1,24 @@
-"""The daily sensor pipeline as plans over the lake tables.
+"""The daily sensor pipeline's calendar over the lake tables.
 
 ``reading_items`` with ``envelopes`` is Bronze in relational form: each
-network-day's current document is refined into Silver, Silver is checked per
-network-day, and only days that pass feed the Gold marts. These functions build
-plans only; nothing is written.
+network-day's current document is refined into Silver and every network of
+the covered period is checked for every date, so days without documents are
+reported too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from emberlake.operators import quality as q
 from emberlake.operators.calendar import covered_period, network_days
-from emberlake.operators.refine import refine_readings
-from emberlake.operators.rollup import sensor_ops_daily, zone_risk_daily
 from emberlake.sources.tables import LakeTables
 
 
-@dataclass
-class DailyPlan:
-    """Silver, the checked calendar and the gate of one pipeline run."""
-
-    silver: DataFrame
-    days: DataFrame
-    rules: list[q.Rule]
-
-    def profile(self) -> DataFrame:
-        return q.quality_profile(self.silver, self.days, self.rules)
-
-    def scored(self) -> DataFrame:
-        return q.with_results(self.profile(), self.rules)
-
-    def report(self) -> DataFrame:
-        return self.scored().select("network_id", "logical_date", q.expand_results())
-
-    def gate(self) -> DataFrame:
-        return q.gate_from_results(self.scored())
-
-    def gated_silver(self) -> DataFrame:
-        return q.gated(self.silver, self.gate())
-
-
 def checked_days(tables: LakeTables, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Every network x every date of the covered period (or of ``[first, last]``), with settings."""
     if first is None or last is None:
         f, l = covered_period(tables.envelopes)
         first, last = first or f, last or l
     return network_days(tables.networks, first, last)
-
-
-def daily_plan(
-    tables: LakeTables,
-    strict: bool = False,
-    at: dt.datetime | None = None,
-    silver: DataFrame | None = None,
-    days: DataFrame | None = None,
-) -> DailyPlan:
-    """Refine the current documents into Silver and set up checks over the covered period."""
-    silver = refine_readings(tables.envelopes, tables.reading_items, strict=strict, at=at) if silver is None else silver
-    days = checked_days(tables) if days is None else days
-    return DailyPlan(silver=silver, days=days, rules=q.rules_from_table(tables.quality_rules))
-
-
-def zone_mart(tables: LakeTables) -> DataFrame:
-    """Gold zone risk rows from gated Silver."""
-    return zone_risk_daily(daily_plan(tables).gated_silver())
-
-
-def sensor_mart(tables: LakeTables) -> DataFrame:
-    """Gold sensor ops rows from gated Silver."""
-    return sensor_ops_daily(daily_plan(tables).gated_silver())

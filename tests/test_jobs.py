@@ -79,3 +79,12 @@ def test_backfill_matches_single_days_and_resumes(spark, scratch):
         assert got[(10, day)][:3] == (row["silver_rows"], row["passed"], row["issue_count"])
     again = {(r["run_id"], r["logical_date"]): (r["silver_rows"], r["passed"], r["issue_count"], r["status"]) for r in backfill_range(t, scratch).collect()}
     assert again == got
+
+
+def test_strict_publish_fails_on_junk_text(spark, scratch):
+    # A junk temperature text, made up for the test.
+    bad = lake(spark, [envelope(1, 1, D1)], [item(1, "SNS-000", "2026-07-01T08:00:00Z", temp="ERR")], networks=[(1, "net-a", "Net A", 2, 43200)])
+    with pytest.raises(Exception, match="unparseable measure: ERR"):
+        gated_publish(bad, scratch, strict=True).collect()
+    lenient = gated_publish(bad, os.path.join(scratch, "lenient")).first()
+    assert lenient["silver_rows"] == 1 and lenient["passed"] is False

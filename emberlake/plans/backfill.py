@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Stru
 from emberlake.operators.calendar import request_days
 from emberlake.plans.publish import publish_days
 from emberlake.session import join_path
-from emberlake.sources.days import read_days, write_days
+from emberlake.sources.days import read_days_or_empty, write_days
 from emberlake.sources.tables import LakeTables
 
 LEDGER_SCHEMA = StructType(
@@ -37,12 +37,7 @@ def _status():
 
 
 def _read_ledger(spark, path: str) -> DataFrame:
-    try:
-        return read_days(spark, path, LEDGER_SCHEMA)
-    except Exception as e:  # a first run has no ledger yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        raise
+    return read_days_or_empty(spark, path, LEDGER_SCHEMA)
 
 
 def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:

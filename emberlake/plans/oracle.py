@@ -184,7 +184,7 @@ sensor AS (
   FROM gated GROUP BY sensor_id, zone_id, CAST(timestamp AS DATE)
 )"""
 
-PIPELINE = "WITH " + ",".join([DOC_DAYS, CURRENT_DOCS, PARSED, SILVER, CALENDAR, PROFILE, REPORT, ZONE, SENSOR])
+GATE_AND_MARTS = "WITH " + ",".join([DOC_DAYS, CURRENT_DOCS, PARSED, SILVER, CALENDAR, PROFILE, REPORT, ZONE, SENSOR])
 
 REQUEST_DAYS = r"""
 request_days AS (
@@ -290,9 +290,9 @@ GROUP BY network_id, logical_date, column_name"""
 )
 
 PROFILE_COLS = ["row_count", "sensor_count"] + [f"null_{c}" for c in REQUIRED] + [f"bad_{c}" for c in RANGES]
-QUALITY_PROFILE_SQL = PIPELINE + "\nSELECT network_id, logical_date, " + ", ".join(PROFILE_COLS) + " FROM profile"
-QUALITY_REPORT_SQL = PIPELINE + "\nSELECT network_id, logical_date, position, check_name, subject, observed, passed, message FROM scored"
-QUALITY_GATE_SQL = PIPELINE + "\nSELECT network_id, logical_date, passed, issue_count, failures FROM gate"
+QUALITY_PROFILE_SQL = GATE_AND_MARTS + "\nSELECT network_id, logical_date, " + ", ".join(PROFILE_COLS) + " FROM profile"
+QUALITY_REPORT_SQL = GATE_AND_MARTS + "\nSELECT network_id, logical_date, position, check_name, subject, observed, passed, message FROM scored"
+QUALITY_GATE_SQL = GATE_AND_MARTS + "\nSELECT network_id, logical_date, passed, issue_count, failures FROM gate"
 
 
 def _checks(*kinds: str) -> str:
@@ -300,8 +300,8 @@ def _checks(*kinds: str) -> str:
     return QUALITY_REPORT_SQL + f" WHERE check_name IN ({inlist})"
 
 
-ZONE_RISK_DAILY_SQL = PIPELINE + "\nSELECT * FROM zone"
-SENSOR_OPS_DAILY_SQL = PIPELINE + "\nSELECT * FROM sensor"
+ZONE_RISK_DAILY_SQL = GATE_AND_MARTS + "\nSELECT * FROM zone"
+SENSOR_OPS_DAILY_SQL = GATE_AND_MARTS + "\nSELECT * FROM sensor"
 DUPLICATE_KEY_LISTING_SQL = (
     "WITH "
     + ",".join([DOC_DAYS, CURRENT_DOCS, PARSED, SILVER])
@@ -311,7 +311,7 @@ SELECT network_id, logical_date, sensor_id, timestamp, CAST(count(*) AS BIGINT)
 FROM silver GROUP BY network_id, logical_date, sensor_id, timestamp HAVING count(*) > 1"""
 )
 MART_RECONCILIATION_SQL = (
-    PIPELINE
+    GATE_AND_MARTS
     + """,
 g AS (SELECT logical_date AS date, CAST(count(*) AS BIGINT) AS gated_rows FROM gated GROUP BY 1),
 z AS (SELECT date, CAST(sum(reading_count) AS BIGINT) AS zone_rows FROM zone GROUP BY 1),
@@ -321,13 +321,13 @@ SELECT date, coalesce(gated_rows, 0) AS gated_rows, coalesce(zone_rows, 0) AS zo
 FROM g FULL JOIN z USING (date) FULL JOIN s USING (date)"""
 )
 GATED_PUBLISH_SQL = (
-    PIPELINE
+    GATE_AND_MARTS
     + """
 SELECT g.network_id, g.logical_date, p.row_count AS silver_rows, g.passed, g.issue_count
 FROM gate g JOIN profile p USING (network_id, logical_date)"""
 )
 BACKFILL_RANGE_SQL = (
-    PIPELINE.replace("WITH ", "WITH " + REQUEST_DAYS + ",", 1)
+    GATE_AND_MARTS.replace("WITH ", "WITH " + REQUEST_DAYS + ",", 1)
     + """,
 outcome AS (SELECT g.network_id, g.logical_date, p.row_count AS silver_rows, g.passed, g.issue_count
             FROM gate g JOIN profile p USING (network_id, logical_date)),
@@ -378,7 +378,7 @@ WHERE NOT EXISTS (SELECT 1 FROM present q WHERE q.network_id = p.network_id AND
 _NULLS = " + ".join(f"null_{c}" for c in MEASURES)
 _BAD = " + ".join(f"bad_{c}" for c in MEASURES)
 QUALITY_TREND_SQL = (
-    PIPELINE
+    GATE_AND_MARTS
     + f""",
 base AS (SELECT network_id, logical_date, row_count, row_count * 5 AS cells, {_NULLS} AS nulls, {_BAD} AS bad FROM profile),
 trail AS (
@@ -395,7 +395,7 @@ FROM base b JOIN trail t USING (network_id, logical_date)"""
 
 
 ZONE_ALERT_STREAKS_SQL = (
-    PIPELINE
+    GATE_AND_MARTS
     + """,
 hot AS (SELECT zone_id, zone_name, date, alert_pct,
           CAST(date - DATE '1970-01-01' AS BIGINT) - row_number() OVER (PARTITION BY zone_id, zone_name ORDER BY date) AS island

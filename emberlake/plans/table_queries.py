@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import calendar, documents, health, quality as q, refine, rollup
 from emberlake.plans.backfill import backfill_range as run_backfill
-from emberlake.plans.pipeline import checked_days
+from emberlake.plans.checked import checked_days
 from emberlake.plans.publish import gated_publish as run_publish
 from emberlake.session import fresh_folder
 from emberlake.sources import bronze

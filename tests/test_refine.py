@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from emberlake.operators import refine
 from emberlake.sources.bronze import documents_from_tables

@@ -40,3 +40,16 @@ def test_gating_is_a_broadcast_semi_join_reading_only_needed_columns(spark, scra
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "temperature_f" in scan and "wind_speed_mph" not in scan
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from emberlake.operators.sizing import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(5).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, max_rows=3), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

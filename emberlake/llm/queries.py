@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.llm.adaptive_quality import judge_quality
 from emberlake.llm.bpe_text import with_token_ids
+from emberlake.llm.jaccard_join import near_duplicates
+from emberlake.llm.passages import shared_passages
 from emberlake.llm.token_files import read_token_files, write_token_files
 from emberlake.session import fresh_folder
 
@@ -36,3 +39,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with the BPE automaton, decode them, and digest both."""
     coded = with_token_ids(_table(spark, folder, "documents").select("doc_id", "text"), word_tokenizer(), decode=True)
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def adaptive_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents and judge them by the limits of their language and source."""
+    return judge_quality(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose 5-word shingles are at least 80 percent alike."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """List the passages of 50 words or more that documents share with earlier ones."""
+    return shared_passages(_table(spark, folder, "documents"))

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from emberlake.llm.adaptive_quality import judge_quality
 from emberlake.llm.bpe_text import with_token_ids
 from emberlake.llm.jaccard_join import near_duplicates
+from emberlake.llm.mixing import mix_sources
+from emberlake.llm.page_text import extract_text
 from emberlake.llm.passages import shared_passages
 from emberlake.llm.token_files import read_token_files, write_token_files
+from emberlake.llm.vector_search import top_products
 from emberlake.session import fresh_folder
 
 #: Closes each document in token files.
 END_OF_DOCUMENT = 1
+#: Target weights by level of the source tree; what is not named weighs 1.
+MIXTURE = {"lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +59,28 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """List the passages of 50 words or more that documents share with earlier ones."""
     return shared_passages(_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the target weights, reading small sources up to four times.
+
+    The table names no domains, so its sources are dealt into four by hash.
+    """
+    docs = _table(spark, folder, "documents").withColumn("domain", F.concat(F.lit("domain"), F.pmod(F.crc32("source"), F.lit(4))))
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    mixed = mix_sources(docs, ("domain", "lang", "source"), words, MIXTURE)
+    return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, in 1/256."""
+    sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    table = _table(spark, folder, "embeddings").where(F.forall("embedding", sound))
+    vectors = table.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("long")).alias("vector"))
+    return top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all pages."""
+    found = extract_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.adaptive_quality import judge_quality
 from emberlake.llm.bpe_text import with_token_ids
+from emberlake.llm.byte_network import fit_quality, with_quality
 from emberlake.llm.jaccard_join import near_duplicates
 from emberlake.llm.mixing import mix_sources
 from emberlake.llm.page_text import extract_text
 from emberlake.llm.passages import shared_passages
 from emberlake.llm.token_files import read_token_files, write_token_files
 from emberlake.llm.vector_search import top_products
+from emberlake.operators.sizing import bounded_broadcast
 from emberlake.session import fresh_folder
 
 #: Closes each document in token files.
@@ -84,3 +86,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all pages."""
     found = extract_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def byte_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a byte network trained on three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    network = fit_quality(docs.join(bounded_broadcast(labels), "doc_id"))
+    scored = with_quality(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

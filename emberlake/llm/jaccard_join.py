@@ -167,7 +167,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     measured = stage(docs.mapInArrow(_measure, "doc_id long, n_shingles long, digest binary, bits binary, keys array<long>"), "shingle-sets")
     sets = measured.where("n_shingles > 0")
     first = sets.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    distinct = sets.join(first, "digest").where("doc_id = id")
+    distinct = sets.withColumnRenamed("doc_id", "id").join(first.select("id"), "id", "left_semi")
 
     placed = stage(distinct.select("id", F.explode("keys").alias("tile")), "tiles")
     crowded = placed.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")

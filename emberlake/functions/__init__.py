@@ -1,7 +1,15 @@
 """Scalar and aggregate column expressions, all JVM-side built-ins."""
 
 from emberlake.functions.measures import NUMBER_TEXT, SPECIAL_NUMBER_TEXT, is_number_text, parse_measure
-from emberlake.functions.stats import earliest_non_null, exact_mean, exact_percent, flag_count
+from emberlake.functions.stats import (
+    earliest_non_null,
+    exact_mean,
+    exact_percent,
+    flag_count,
+    mean_of_totals,
+    mean_totals,
+    percent_of_totals,
+)
 from emberlake.functions.timeparts import (
     ISO_INSTANT_TEXT,
     day_folders,
@@ -26,6 +34,9 @@ __all__ = [
     "is_number_text",
     "iso_instant",
     "key_date",
+    "mean_of_totals",
+    "mean_totals",
     "parse_measure",
+    "percent_of_totals",
     "utc_date",
 ]

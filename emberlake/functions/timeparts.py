@@ -46,7 +46,8 @@ def iso_instant(text, strict: bool = False) -> Column:
 def utc_date(ts) -> Column:
     """The UTC calendar date of a TIMESTAMP instant."""
     micros = F.unix_micros(as_col(ts))
-    return F.date_from_unix_date(F.call_function("div", micros, F.lit(MICROS_PER_DAY)).cast("int"))
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def day_start(day) -> Column:

@@ -86,28 +86,26 @@ def range_violation(rule: Rule) -> Column:
 
 
 def _metric_name(rule: Rule) -> str:
-    return {"required": "null_", "range": "bad_"}[rule.kind] + rule.subject
+    return {"required": "null_", "range": "bad_", "unique": "repeated_"}[rule.kind] + rule.subject.replace(",", "_")
 
 
 def day_metrics(silver: DataFrame, rules: list[Rule], by=spec.DAY_KEY) -> DataFrame:
-    """Per group of ``by``: row_count, sensor_count, null_<c>, bad_<c> and dup_keys."""
+    """Per group of ``by``: row_count, sensor_count, null_<c>, bad_<c> and repeated_<key>.
+
+    Only what ``rules`` ask for is computed; in particular, rows meet on a whole
+    key only for a ``unique`` rule."""
     by = list(by)
-    aggs = [F.count("*").alias("row_count"), F.count_distinct("sensor_id").alias("sensor_count")]
+    aggs = [F.count("*").alias("row_count"), F.count_distinct(next((r.subject for r in rules if r.kind == "coverage"), "sensor_id")).alias("sensor_count")]
     for r in rules:
         if r.kind == "required":
             aggs.append(F.count_if(F.col(r.subject).isNull()).alias(_metric_name(r)))
         elif r.kind == "range":
             aggs.append(F.count_if(range_violation(r)).alias(_metric_name(r)))
     metrics = silver.groupBy(*by).agg(*aggs)
-    key_cols = [c for r in rules if r.kind == "unique" for c in r.subject.split(",")] or list(spec.READING_KEY)
-    dups = (
-        silver.groupBy(*by, *key_cols)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .groupBy(*by)
-        .agg(F.count("*").alias("dup_keys"))
-    )
-    return metrics.join(dups, by, "left")
+    for r in (r for r in rules if r.kind == "unique"):
+        repeated = silver.groupBy(*by, *r.subject.split(",")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+        metrics = metrics.join(repeated.groupBy(*by).agg(F.count("*").alias(_metric_name(r))), by, "left")
+    return metrics
 
 
 def quality_profile(silver: DataFrame, days: DataFrame, rules: list[Rule] | None = None, by=spec.DAY_KEY) -> DataFrame:
@@ -119,7 +117,7 @@ def quality_profile(silver: DataFrame, days: DataFrame, rules: list[Rule] | None
     rules = default_rules() if rules is None else rules
     by = list(by)
     metrics = day_metrics(silver, rules, by)
-    names = ["row_count", "sensor_count"] + [_metric_name(r) for r in rules if r.kind in ("required", "range")] + ["dup_keys"]
+    names = ["row_count", "sensor_count"] + [_metric_name(r) for r in rules if r.kind in ("required", "range")] + [_metric_name(r) for r in rules if r.kind == "unique"]
     joined = days.join(metrics, by, "left")
     return joined.select(
         *days.columns,
@@ -139,43 +137,33 @@ def _result(rule: Rule, observed: Column, passed: Column, message: Column) -> Co
 
 
 def _volume_expected() -> Column:
-    return F.col("expected_sensor_count") * (F.lit(float(spec.SECONDS_PER_DAY)) / F.col("fetch_interval_seconds"))
+    return F.col("expected_sensor_count") * F.lit(float(spec.SECONDS_PER_DAY)) / F.col("fetch_interval_seconds")
 
 
 def rule_result(rule: Rule) -> Column:
-    """The result struct of ``rule`` over a quality-profile row."""
-    kind = rule.kind
-    if kind in ("volume_min", "volume_max"):
-        n = F.col("row_count")
-        if kind == "volume_min":
-            limit = F.floor(_volume_expected() * F.lit(rule.lo if rule.lo is not None else 0.8)).cast("long")
-            ok = n >= limit
-            msg = F.format_string("reading_count %d %s minimum %d", n, F.when(ok, "meets").otherwise("below"), limit)
-        else:
-            limit = F.floor(_volume_expected() * F.lit(rule.hi if rule.hi is not None else 1.2)).cast("long")
-            ok = n <= limit
-            msg = F.format_string("reading_count %d %s maximum %d", n, F.when(ok, "within").otherwise("above"), limit)
-        return _result(rule, n, ok, msg)
-    if kind == "required":
-        n = F.col(_metric_name(rule))
-        msg = F.format_string("null values in required column '%s': %d rows", F.lit(rule.subject), n)
-        return _result(rule, n, n == 0, msg)
-    if kind == "range":
-        n = F.col(_metric_name(rule))
+    """The result struct of ``rule`` over a quality-profile row.
+
+    Every message reads "<subject>: <what was counted> <observed>, allowed <limit>".
+    """
+    none = F.lit(0).cast("long")
+    if rule.kind == "volume_min":
+        n, what, limit = F.col("row_count"), "rows", F.floor(_volume_expected() * F.lit(rule.lo if rule.lo is not None else 0.8)).cast("long")
+        ok, bound = n >= limit, "at least"
+    elif rule.kind == "volume_max":
+        n, what, limit = F.col("row_count"), "rows", F.floor(_volume_expected() * F.lit(rule.hi if rule.hi is not None else 1.2)).cast("long")
+        ok, bound = n <= limit, "at most"
+    elif rule.kind == "coverage":
+        n, what, limit = F.col("sensor_count"), "distinct values", F.col("expected_sensor_count")
+        ok, bound = n >= limit, "at least"
+    elif rule.kind in ("required", "range", "unique"):
         text = rule.violation or _violation_text(rule.subject, rule.lo, rule.hi)
-        msg = F.format_string("out-of-range values in '%s': %d rows (%s)", F.lit(rule.subject), n, F.lit(text))
-        return _result(rule, n, n == 0, msg)
-    if kind == "unique":
-        n = F.col("dup_keys")
-        msg = F.format_string("duplicate %s combinations: %d", F.lit(rule.subject.replace(",", " + ")), n)
-        return _result(rule, n, n == 0, msg)
-    if kind == "coverage":
-        n = F.col("sensor_count")
-        expected = F.col("expected_sensor_count")
-        ok = n >= expected
-        msg = F.format_string("%s%d/%d sensors reported data", F.when(ok, "").otherwise("only "), n, expected)
-        return _result(rule, n, ok, msg)
-    raise ValueError(f"unknown rule kind {kind!r}")
+        what = {"required": "NULLs", "range": f"rows with {text}", "unique": "repeated keys"}[rule.kind]
+        n, limit, bound = F.col(_metric_name(rule)), none, "at most"
+        ok = n == 0
+    else:
+        raise ValueError(f"unknown rule kind {rule.kind!r}")
+    message = F.concat(F.lit(f"{rule.subject}: {what} "), n.cast("string"), F.lit(f", allowed {bound} "), limit.cast("string"))
+    return _result(rule, n, ok, message)
 
 
 def with_results(profile: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -240,8 +228,8 @@ def enforce_gate(gate: DataFrame, by=spec.DAY_KEY) -> None:
     lines = []
     for row in failing:
         day = " ".join(f"{c}={row[c]}" for c in by)
-        lines.append(f"Silver quality check failed for {day}: {row['issue_count']} issue(s):")
-        lines.extend(f"  * {m}" for m in row["failures"])
+        lines.append(f"{day} may not be published, rules broken: {row['issue_count']}")
+        lines.extend(f"    {m}" for m in row["failures"])
     raise QualityGateError("\n".join(lines))
 
 

@@ -106,10 +106,12 @@ def refine_documents(
     docs = docs.where(F.col("logical_date").isNotNull()).select(
         F.col("envelope_id").alias("doc_id"), "network_id", "logical_date"
     )
+    small = bounded_broadcast(docs)
+    if strict:  # text of documents that are not chosen must not fail the job
+        items = items.join(small, items["envelope_id"] == small["doc_id"], "left_semi")
     parsed = items.withColumn("timestamp", iso_instant("timestamp", strict=strict)).withColumn("reading_day", utc_date("timestamp"))
     # Null-safe keys keep the optimizer from copying the parse into an inferred
     # not-null filter on the scan; documents never have a NULL day here.
-    small = bounded_broadcast(docs)
     on = (parsed["envelope_id"] == small["doc_id"]) & parsed["reading_day"].eqNullSafe(small["logical_date"])
     kept = parsed.join(small, on).drop("doc_id", "reading_day")
     typed = normalize_measures(kept, decimals, strict=strict)
@@ -181,16 +183,15 @@ def drop_log(docs: DataFrame, items: DataFrame, silver_rows: DataFrame) -> DataF
     return joined.select("envelope_id", "network_id", "logical_date", got.alias("received"), kept.alias("kept"), (got - kept).alias("dropped"))
 
 
-def warn_on_drops(audit: DataFrame, sample: int = 20) -> int:
-    """Log a warning for documents that dropped readings; returns how many did. Never raises."""
+def warn_on_drops(audit: DataFrame) -> int:
+    """Log a warning when documents dropped readings; returns how many did. Never raises.
+
+    ``audit`` has a row for every document, such as a stored ``drop_log``.
+    """
     dropping = audit.where(F.col("dropped") > 0)
     totals = dropping.agg(F.count("*").alias("docs"), F.sum("dropped").alias("rows")).first()
     if totals and totals["docs"]:
-        examples = ", ".join(f"{r['envelope_id']}:{r['dropped']}" for r in dropping.limit(sample).collect())
-        log.warning(
-            "%d documents dropped %d out-of-window or unparseable readings (e.g. %s)",
-            totals["docs"], totals["rows"], examples,
-        )
+        log.warning("%d documents dropped %d out-of-window or unparseable readings", totals["docs"], totals["rows"])
         return int(totals["docs"])
     return 0
 

@@ -2,13 +2,15 @@
 
 All requested network-days run in one plan through ``publish_days``; each day
 replaces only its own Silver and report partitions, and a failing day blocks
-only its own Gold. A ledger of finished days is kept under the lake root, so a
-restarted backfill runs only the days that did not finish and reports each
-(run, day) exactly once.
+only its own Gold. A ledger of the finished days of each request is kept under the
+lake root, so a restarted backfill runs only the days that did not finish, and a
+new request for the same days runs them again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
@@ -17,10 +19,12 @@ from emberlake.operators.calendar import request_days
 from emberlake.plans.publish import publish_days
 from emberlake.session import join_path
 from emberlake.sources.days import read_days_or_empty, write_days
+from emberlake.sources.staging import stage
 from emberlake.sources.tables import LakeTables
 
 LEDGER_SCHEMA = StructType(
     [
+        StructField("run_id", LongType()),
         StructField("network_id", LongType()),
         StructField("logical_date", DateType()),
         StructField("silver_rows", LongType()),
@@ -40,11 +44,12 @@ def _read_ledger(spark, path: str) -> DataFrame:
     return read_days_or_empty(spark, path, LEDGER_SCHEMA)
 
 
-def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:
+def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = None, strict: bool = False, days_per_step: int = 31) -> DataFrame:
     """Run every backfill request's days; one status row per (run_id, logical_date).
 
     ``status`` is ``published`` when the day passed, else ``empty`` when it had
-    no Silver rows, else ``blocked``.
+    no Silver rows, else ``blocked``. The range runs in steps of ``days_per_step``
+    dates, and each step's days are noted as finished before the next begins.
     """
     spark = tables.networks.sparkSession
     ledger_path = join_path(root, "backfill_ledger")
@@ -52,17 +57,18 @@ def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = N
     asked = request_days(runs.where(F.col("run_kind") == "backfill")).select("run_id", "network_id", "logical_date")
     keys = ["network_id", "logical_date"]
     settings = tables.networks.select("network_id", "expected_sensor_count", "fetch_interval_seconds")
-    todo = (
-        asked.select(*keys)
-        .distinct()
-        .join(_read_ledger(spark, ledger_path).select(*keys), keys, "left_anti")
-        .join(settings, "network_id")
-    )
-    if todo.limit(1).count():
-        outcome = publish_days(tables, root, todo, strict=strict)
-        write_days(outcome, ledger_path, prefix=("network_id",))
-    done = _read_ledger(spark, ledger_path)
-    return asked.join(done, keys, "left").select(
+    todo = stage(asked.join(_read_ledger(spark, ledger_path).select("run_id", "logical_date"), ["run_id", "logical_date"], "left_anti"), "backfill-days")
+    first, last = todo.agg(F.min("logical_date"), F.max("logical_date")).first()
+    while first is not None and first <= last:
+        until = first + dt.timedelta(days=days_per_step - 1)
+        part = todo.where(F.col("logical_date").between(F.lit(first), F.lit(until)))
+        days = part.select(*keys).distinct().join(settings, "network_id")
+        if days.limit(1).count():
+            outcome = publish_days(tables, root, days, strict=strict)
+            write_days(part.join(outcome, keys).select(*[f.name for f in LEDGER_SCHEMA.fields]), ledger_path, prefix=("run_id",))
+        first = until + dt.timedelta(days=1)
+    done = _read_ledger(spark, ledger_path).drop("network_id")
+    return asked.join(done, ["run_id", "logical_date"], "left").select(
         "run_id",
         "network_id",
         "logical_date",

@@ -123,8 +123,8 @@ report AS (
       WHEN 'range' THEN CASE r.subject """
     + " ".join(f"WHEN '{c}' THEN p.bad_{c}" for c in RANGES)
     + r""" END END AS BIGINT) AS observed,
-    CAST(floor(p.expected_sensor_count * (86400.0 / p.fetch_interval_seconds) * coalesce(r.lo, 0.8)) AS BIGINT) AS vmin,
-    CAST(floor(p.expected_sensor_count * (86400.0 / p.fetch_interval_seconds) * coalesce(r.hi, 1.2)) AS BIGINT) AS vmax,
+    CAST(floor(CAST(p.expected_sensor_count * 86400 AS DOUBLE) / p.fetch_interval_seconds * coalesce(r.lo, 0.8)) AS BIGINT) AS vmin,
+    CAST(floor(CAST(p.expected_sensor_count * 86400 AS DOUBLE) / p.fetch_interval_seconds * coalesce(r.hi, 1.2)) AS BIGINT) AS vmax,
     p.expected_sensor_count, r.violation
   FROM profile p, quality_rules r
 ),
@@ -132,14 +132,10 @@ scored AS (
   SELECT network_id, logical_date, position, check_name, subject, observed,
     CASE check_name WHEN 'volume_min' THEN observed >= vmin WHEN 'volume_max' THEN observed <= vmax
                     WHEN 'coverage' THEN observed >= expected_sensor_count ELSE observed = 0 END AS passed,
-    CASE check_name
-      WHEN 'volume_min' THEN printf('reading_count %d %s minimum %d', observed, CASE WHEN observed >= vmin THEN 'meets' ELSE 'below' END, vmin)
-      WHEN 'volume_max' THEN printf('reading_count %d %s maximum %d', observed, CASE WHEN observed <= vmax THEN 'within' ELSE 'above' END, vmax)
-      WHEN 'required' THEN printf('null values in required column ''%s'': %d rows', subject, observed)
-      WHEN 'range' THEN printf('out-of-range values in ''%s'': %d rows (%s)', subject, observed, violation)
-      WHEN 'unique' THEN printf('duplicate %s combinations: %d', replace(subject, ',', ' + '), observed)
-      WHEN 'coverage' THEN printf('%s%d/%d sensors reported data', CASE WHEN observed >= expected_sensor_count THEN '' ELSE 'only ' END, observed, expected_sensor_count)
-    END AS message
+    subject || ': ' || CASE check_name WHEN 'required' THEN 'NULLs ' WHEN 'range' THEN 'rows with ' || violation || ' '
+        WHEN 'unique' THEN 'repeated keys ' WHEN 'coverage' THEN 'distinct values ' ELSE 'rows ' END || observed || ', allowed ' ||
+      CASE check_name WHEN 'volume_min' THEN 'at least ' || vmin WHEN 'volume_max' THEN 'at most ' || vmax
+        WHEN 'coverage' THEN 'at least ' || expected_sensor_count ELSE 'at most 0' END AS message
   FROM report
 ),
 gate AS (

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from emberlake.operators import calendar, documents, health, quality as q, refine, rollup
 from emberlake.plans.backfill import backfill_range as run_backfill
 from emberlake.plans.checked import checked_days
+from emberlake.plans.publish import LakePaths, read_silver, store_drop_log
 from emberlake.plans.publish import gated_publish as run_publish
 from emberlake.session import fresh_folder
 from emberlake.sources import bronze
+from emberlake.sources.days import write_days
 from emberlake.sources.staging import stage
 from emberlake.sources.tables import LakeTables, load_tables
 
@@ -26,16 +28,16 @@ def _silver(t: LakeTables) -> DataFrame:
     return stage(refine.refine_readings(t.envelopes, t.reading_items), "silver")
 
 
-def _scored(t: LakeTables, silver: DataFrame | None = None) -> DataFrame:
+def _scored(t: LakeTables, silver: DataFrame | None = None, kinds: tuple[str, ...] = ()) -> DataFrame:
     """Quality profile with rule results per network-day.
 
     Without ``silver`` the refinement is planned inline: the report reads it
     through two narrow aggregates in one job, which costs less than writing
-    Silver first. The marts pass staged Silver, which they read three times.
+    Silver first. With ``kinds``, only rules of those kinds are computed. The marts pass staged Silver, which they read three times.
     """
     inline = silver is None
     silver = refine.refine_readings(t.envelopes, t.reading_items) if inline else silver
-    rules = q.rules_from_table(t.quality_rules)
+    rules = [r for r in q.rules_from_table(t.quality_rules) if not kinds or r.kind in kinds]
     scored = q.with_results(q.quality_profile(silver, checked_days(t), rules), rules)
     return scored if inline else stage(scored, "scored")
 
@@ -103,7 +105,9 @@ def keep_in_window(spark: SparkSession, folder: str) -> DataFrame:
 def window_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: readings received, kept and dropped (unparseable or outside its day)."""
     t = load_tables(spark, folder)
-    return refine.window_audit(t.envelopes, t.reading_items)
+    audit = stage(refine.window_audit(t.envelopes, t.reading_items), "window-audit")
+    refine.warn_on_drops(audit)
+    return audit
 
 
 def malformed_value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,16 +119,13 @@ def malformed_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 def refine_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver written by the refinement, read back from its day folders."""
     t = load_tables(spark, folder)
-    from emberlake.plans.publish import LakePaths, read_silver
-    from emberlake.sources.days import write_days
-
     root = fresh_folder(spark, "lake")
     silver = refine.refine_readings(t.envelopes, t.reading_items)
     write_days(silver, LakePaths(root).silver, prefix=("network_id",), days=checked_days(t))
     stored = read_silver(spark, root)
     docs = documents.current_documents(t.envelopes).select("envelope_id", "network_id", "logical_date")
     counts = stored.groupBy("network_id", "logical_date").agg(F.count("*").alias("silver_rows"))
-    refine.warn_on_drops(refine.drop_log(docs, t.reading_items, counts))
+    store_drop_log(refine.drop_log(docs, t.reading_items, counts), root, checked_days(t))
     return stored
 
 
@@ -137,7 +138,7 @@ def stamp_ingestion(spark: SparkSession, folder: str) -> DataFrame:
 def quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row of quality metrics per network-day."""
     scored = _scored(load_tables(spark, folder))
-    return scored.drop("expected_sensor_count", "fetch_interval_seconds", "dup_keys", "results")
+    return scored.drop("expected_sensor_count", "fetch_interval_seconds", "repeated_sensor_id_timestamp", "results")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +152,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checks_of(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
-    return q.check_rows(quality_report(spark, folder), *kinds)
+    return _scored(load_tables(spark, folder), kinds=kinds).select("network_id", "logical_date", q.expand_results())
 
 
 def check_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,24 +102,15 @@ def fetch_windows(windows: DataFrame, transport: Transport, strict: bool = False
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ok, err, body = [], [], []
-            for w in batch.itertuples(index=False):
+            for k, w in enumerate(batch.itertuples(index=False)):
+                error = body = None
                 try:
-                    text = transport(w.network_code, _iso(w.window_start), _iso(w.window_end), int(w.interval_seconds))
-                    body.append(check_payload(text))
-                    ok.append(True)
-                    err.append(None)
+                    body = check_payload(transport(w.network_code, _iso(w.window_start), _iso(w.window_end), int(w.interval_seconds)))
                 except FetchError as e:
                     if strict:
                         raise
-                    ok.append(False)
-                    err.append(str(e))
-                    body.append(None)
-            yield batch.assign(ok=ok, error=err, payload=body)
+                    error = str(e)
+                # One response at a time: a batch of them may not fit in memory.
+                yield batch.iloc[k : k + 1].assign(ok=error is None, error=error, payload=body)
 
     return windows.repartition(n).mapInPandas(fetch, schema)
-
-
-def parse_payloads(fetched: DataFrame, envelope: StructType) -> DataFrame:
-    """Parse the ``payload`` text of successful fetches with a declared envelope schema."""
-    return fetched.withColumn("envelope", F.from_json("payload", envelope))

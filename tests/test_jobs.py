@@ -5,8 +5,12 @@ import pytest
 
 from emberlake.operators.quality import QualityGateError
 from emberlake.plans.backfill import backfill_range
-from emberlake.plans.publish import LakePaths, gated_publish, read_mart, read_silver
+from emberlake.functions import utc_date
+from emberlake.plans.extract import extract_to_bronze
+from emberlake.plans.publish import LakePaths, gated_publish, publish_landed, read_mart, read_silver
+from emberlake.sources.bulk_api import fetch_windows
 from emberlake.operators.rollup import zone_risk_daily
+from pyspark.sql import functions as F
 from tests.lake_fixtures import envelope, item, lake
 
 D1, D2, D3 = dt.date(2026, 7, 1), dt.date(2026, 7, 2), dt.date(2026, 7, 3)
@@ -87,3 +91,69 @@ def test_strict_publish_fails_on_junk_text(spark, scratch):
         gated_publish(bad, scratch, strict=True).collect()
     lenient = gated_publish(bad, os.path.join(scratch, "lenient")).first()
     assert lenient["silver_rows"] == 1 and lenient["passed"] is False
+
+
+def test_a_day_without_documents_publishes_as_empty(spark, scratch):
+    row = gated_publish(_lake(spark), scratch, dt.date(2026, 7, 9)).first()
+    assert (row["silver_rows"], row["passed"], row["issue_count"]) == (0, False, 2)
+    runs = [(10, 1, "backfill", "2026-07-08", "2026-07-09", None, dt.datetime(2026, 7, 10, tzinfo=UTC))]
+    assert {r["status"] for r in backfill_range(_lake(spark, runs), os.path.join(scratch, "other")).collect()} == {"empty"}
+
+
+def test_every_document_that_drops_readings_is_logged(spark, scratch):
+    days = [D1 + dt.timedelta(days=k) for k in range(25)]
+    items = [x for k, day in enumerate(days) for x in [*_day_items(k, day), item(k, "S", "2020-01-01T00:00:00Z")]]
+    t = lake(spark, [envelope(k, 1, day) for k, day in enumerate(days)], items, networks=[(1, "net-a", "Net A", 2, 43200)])
+    gated_publish(t, scratch).collect()
+    assert spark.read.parquet(LakePaths(scratch).drop_log).where("dropped = 1 AND received = 5").count() == 25
+
+
+def test_a_blocked_network_keeps_its_share_of_gold(spark, scratch):
+    networks = [(1, "net-a", "Net A", 2, 43200), (2, "net-b", "Net B", 2, 43200)]
+    both = [envelope(1, 1, D1), envelope(2, 2, D1, code="net-b")]
+
+    def rows(bad):
+        t = lake(spark, both, _day_items(1, D1, bad=bad) + _day_items(2, D1), networks=networks)
+        passed = {r["network_id"]: r["passed"] for r in gated_publish(t, scratch).collect()}
+        return passed, spark.read.parquet(LakePaths(scratch).zone_risk).agg(F.sum("reading_count")).first()[0]
+
+    assert rows(bad=False) == ({1: True, 2: True}, 8)
+    assert rows(bad=True) == ({1: False, 2: True}, 8)
+
+
+def test_strict_publish_ignores_junk_of_other_documents(spark, scratch):
+    # Junk times, made up for the test, on another day and in a superseded document.
+    late = envelope(9, 1, D1, fetched=dt.datetime(2026, 7, 9, tzinfo=UTC), hhmmss="010000")
+    junk = [item(1, "S", "junk"), item(2, "S", "junk")]
+    t = lake(spark, [envelope(1, 1, D1), envelope(2, 1, D2), late], _day_items(9, D1) + junk, networks=[(1, "net-a", "Net A", 2, 43200)])
+    assert gated_publish(t, scratch, D1, strict=True).first()["passed"] is True
+
+
+def test_a_new_backfill_request_runs_finished_days_again(spark, scratch):
+    request = lambda run: (run, 1, "backfill", "2026-07-02", "2026-07-02", None, dt.datetime(2026, 7, 5, tzinfo=UTC))
+    assert backfill_range(_lake(spark, [request(10)]), scratch).first()["status"] == "blocked"
+    mended = lake(spark, [envelope(2, 1, D2)], _day_items(2, D2), networks=[(1, "net-a", "Net A", 2, 43200)], runs=[request(10), request(11)])
+    assert {r["run_id"]: r["status"] for r in backfill_range(mended, scratch).collect()} == {10: "blocked", 11: "published"}
+
+
+def indented_response(code: str, start: str, end: str, interval: int) -> str:
+    """A response over several lines, made up for the test."""
+    reading = '{"sensor_id": "%s", "zone_id": "z", "zone_name": "Z", "timestamp": "' + start[:10] + 'T%02d:00:00Z", "temperature_f": 70.5, "humidity_pct": 50, "wind_speed_mph": 5, "pm25_ugm3": 7, "battery_pct": 80, "wildfire_risk": "LOW"}'
+    readings = ",\n    ".join(reading % (s, h) for s in "AB" for h in (1, 2))
+    return '{\n  "sensor_count": 2,\n  "readings": [\n    ' + readings + "\n  ]\n}\n"
+
+
+def test_extracted_documents_reach_gold(spark, scratch):
+    runs = [(k, 1, "scheduled", f"2026-07-0{k}T00:00:00+00:00", None, None, dt.datetime(2026, 7, 5, tzinfo=UTC)) for k in (1, 2)]
+    t = lake(spark, [], [], networks=[(1, "net-a", "Net A", 2, 43200)], runs=runs)
+    bronze_root, root = os.path.join(scratch, "bronze"), os.path.join(scratch, "lake")
+    landed = extract_to_bronze(t, lambda windows: fetch_windows(windows, indented_response), bronze_root)
+    assert [r["reading_count"] for r in landed.collect()] == [4, 4]
+    row = publish_landed(t, bronze_root, root, D1).first()
+    assert (row["silver_rows"], row["passed"]) == (4, True)
+    assert read_silver(spark, root).select("logical_date").distinct().count() == 1
+
+
+def test_days_before_1970_round_down(spark):
+    day = spark.sql("SELECT TIMESTAMP '1969-12-31 12:00:00' AS t").select(utc_date("t")).first()[0]
+    assert day == dt.date(1969, 12, 31)

@@ -104,15 +104,11 @@ def test_whole_file_layout_and_strict_mode(spark, scratch):
         bronze.read_envelopes(spark, os.path.join(folder, "*.json"), whole_file=True, strict=True).collect()
 
 
-def test_large_documents_are_split_into_parts_and_read_as_one(spark, scratch):
+def test_a_document_of_any_size_is_stored_as_one(spark, scratch):
     envs = [envelope(1, 1, D1), envelope(2, 1, D2)]
-    items = [item(1, f"S{i}", f"2026-07-01T{i % 24:02d}:00:00Z") for i in range(7)] + [item(1, "S0", "2026-07-01T00:00:00Z")] * 3
-    t = lake(spark, envs, items)
-    docs = bronze.documents_from_tables(t.envelopes, t.reading_items, max_part=3)
-    assert docs.where(F.col("envelope_id") == 1).count() == 4
-    assert max(r[0] for r in docs.select(F.size("readings")).collect()) <= 4
+    t = lake(spark, envs, [item(2, "S0", "2026-07-02T00:00:00Z")])
+    many = spark.range(100_001).select(F.lit(1).cast("long").alias("envelope_id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in t.reading_items.schema.fields[1:]])
     root = os.path.join(scratch, "bronze")
-    landed = {r["envelope_id"]: r["reading_count"] for r in bronze.land_raw(docs, root).collect()}
-    assert landed == {1: 10, 2: 0}
-    summary = {r["bronze_key"]: r["n_readings"] for r in bronze.envelope_summary(bronze.read_envelopes(spark, root)).collect()}
-    assert sorted(summary.values()) == [0, 10]
+    landed = {r["envelope_id"]: r["reading_count"] for r in bronze.land_raw(bronze.documents_from_tables(t.envelopes, t.reading_items.union(many)), root).collect()}
+    assert landed == {1: 100_001, 2: 1}
+    assert bronze.read_envelopes(spark, root).count() == 2

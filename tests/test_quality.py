@@ -78,12 +78,12 @@ def test_gate_lists_messages_in_order_and_strict_raises(spark):
     row = gate.first()
     assert row["passed"] is False and row["issue_count"] == 4
     assert row["failures"] == [
-        "reading_count 1 below minimum 9",
-        "null values in required column 'zone_id': 1 rows",
-        "out-of-range values in 'temperature_f': 1 rows (temperature_f < -60 OR temperature_f > 160)",
-        "only 1/12 sensors reported data",
+        "reading_count: rows 1, allowed at least 9",
+        "zone_id: NULLs 1, allowed at most 0",
+        "temperature_f: rows with temperature_f < -60 OR temperature_f > 160 1, allowed at most 0",
+        "sensor_id: distinct values 1, allowed at least 12",
     ]
-    with pytest.raises(q.QualityGateError, match="4 issue"):
+    with pytest.raises(q.QualityGateError, match="rules broken: 4"):
         q.enforce_gate(gate)
 
 
@@ -106,3 +106,18 @@ def test_report_does_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, q.quality_report(silver.coalesce(1), days).collect()))
     many = sorted(map(tuple, q.quality_report(silver.repartition(7, "sensor_id"), days).collect()))
     assert one == many and len(one) == 17
+
+
+def test_volume_bounds_are_exact_for_uneven_intervals(spark):
+    rows = [(1, DAY, 95, 1140, 0)]
+    day = spark.createDataFrame(rows, "network_id long, logical_date date, expected_sensor_count long, fetch_interval_seconds long, row_count long")
+    most = next(r for r in q.default_rules() if r.kind == "volume_max")
+    assert day.select(q.rule_result(most).alias("r")).first()["r"]["message"].endswith("at most 8640")
+
+
+def test_only_a_unique_rule_groups_rows_by_their_key(spark):
+    def plan(*kinds):
+        rules = [r for r in q.default_rules() if r.kind in kinds]
+        return q.day_metrics(silver_rows(spark, _twelve()), rules)._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "copies" in plan("unique") and "copies" not in plan("volume_min", "required", "range", "coverage")

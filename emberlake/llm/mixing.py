@@ -85,4 +85,4 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], tokens: Column, weights:
     chosen = placed.join(parts, on).withColumn("readings", (F.col("whole") + (F.col("before") + F.sum("n_tokens").over(upto) <= F.col("left")).cast("int")).cast("int"))
     chosen = chosen.where("readings > 0").groupBy(F.col("doc_id").alias("of_doc")).agg(F.first("n_tokens").alias("n_tokens"), F.max("readings").alias("readings"))
     kept = docs.drop("n_tokens", "epoch")
-    return kept.join(chosen, kept["doc_id"] == chosen["of_doc"]).select(*kept.columns, "n_tokens", F.explode(F.sequence(F.lit(0), F.col("readings") - 1)).alias("epoch"))
+    return kept.join(chosen, kept["doc_id"] == chosen["of_doc"]).select(*[kept[c] for c in kept.columns], chosen["n_tokens"], F.explode(F.sequence(F.lit(0), chosen["readings"] - 1)).alias("epoch"))

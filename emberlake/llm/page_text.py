@@ -149,7 +149,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     has. Pages without a url form one host. A null page has no text. Other columns stay; one
     named ``text`` is replaced.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+    host = F.coalesce(F.lower(F.regexp_extract(pages["url"], r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     counts = pages.select(host.alias("host"), "html").mapInArrow(_mark_rows, "host string, mark long").groupBy("host", "mark").agg(F.count("*").alias("n"))
     counts = stage(counts, "subtree-counts")
     totals = counts.where("mark = 0").select(F.col("host").alias("of_host"), F.col("n").alias("pages"))
@@ -160,5 +160,5 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
         return pa.array([main_text(h or "", frozenset(t or ())) for h, t in zip(html_.to_pylist(), template.to_pylist(), strict=True)], pa.string())
 
     kept = pages.drop("text")
-    joined = kept.withColumn("of_page", host).join(templates, F.col("of_page") == F.col("of_host"), "left")
-    return joined.withColumn("text", F.arrow_udf(read, "string")("html", "template")).select(*kept.columns, "text")
+    joined = kept.join(templates, host == templates["of_host"], "left")
+    return joined.select(*[kept[c] for c in kept.columns], F.arrow_udf(read, "string")(kept["html"], templates["template"]).alias("text"))

@@ -33,7 +33,7 @@ KEYS, ROWS = 40, 3
 #: Similarity from which documents link, in percent.
 SIMILAR = 80
 #: Most members of a tile that are compared in one piece.
-BLOCK = 2048
+BLOCK = 1024
 
 _HASHES = seeds(KEYS * ROWS, 5000)
 _JOIN = seeds(ROWS, 6000)
@@ -80,7 +80,7 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bounds(sizes: np.ndarray, bits: list[bytes]) -> np.ndarray:
     """For each pair of a tile, the largest overlap that sizes and bit counts allow; -1 if too small."""
     n = len(sizes)
-    best = np.full((n, n), -1, np.int64)
+    best = np.full((n, n), -1, np.int32)
     widths = np.array([len(b) for b in bits])
     for width in np.unique(widths):
         own = np.flatnonzero(widths == width)

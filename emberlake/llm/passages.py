@@ -263,7 +263,10 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return pa.array([cut_words(t, [tuple(s.values()) for s in x]) if x else t for t, x in zip(texts.to_pylist(), of.to_pylist(), strict=True)], pa.string())
 
     joined = docs.join(bounded_broadcast(spans), docs["doc_id"] == spans["of_doc"], "left")
-    text = F.arrow_udf(cut, "string")(docs["text"], spans["spans"])
-    new = {"text": text, "n_chars": F.when(spans["spans"].isNull(), docs["n_chars"]).otherwise(F.length(text))} if "n_chars" in docs.columns else {"text": text}
-    left = joined.where(spans["spans"].isNull() | text.rlike(r"[^\x20\x09-\x0D]"))
-    return left.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
+    # Not to be repeated in the filter below: each use of the function has a Python process of its own.
+    text = F.arrow_udf(cut, "string").asNondeterministic()(docs["text"], spans["spans"])
+    left = joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns], spans["spans"].isNotNull().alias("was_cut_"))
+    left = left.where(~F.col("was_cut_") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("was_cut_"), F.length("text")).otherwise(F.col("n_chars")))
+    return left.drop("was_cut_")

@@ -33,7 +33,7 @@ class WordTokenizer:
     and returns its ids as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, definition: str, encode_word: Callable[[str], bytes], memory: int = 400_000):
+    def __init__(self, definition: str, encode_word: Callable[[str], bytes], memory: int = 200_000):
         spec = json.loads(definition)
         steps = spec["normalizer"]["normalizers"]
         splits = spec["pre_tokenizer"]["pretokenizers"]

@@ -96,9 +96,12 @@ def refine_documents(
     at: dt.datetime | None = None,
     decimals: dict[str, int] | None = None,
     levels=spec.ALERT_LEVELS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Silver rows from the items of ``docs`` (``envelope_id``, ``network_id``, ``logical_date``).
 
+    ``keep`` names item columns to return before those of Silver, such as ``envelope_id``.
+
     Reading times are parsed on the items before the join and their UTC day
     becomes a second join key, so the day filter runs inside the (broadcast)
     hash join and every time is parsed exactly once.
@@ -115,7 +118,7 @@ def refine_documents(
     on = (parsed["envelope_id"] == small["doc_id"]) & parsed["reading_day"].eqNullSafe(small["logical_date"])
     kept = parsed.join(small, on).drop("doc_id", "reading_day")
     typed = normalize_measures(kept, decimals, strict=strict)
-    return stamp_ingestion(flag_alerts(typed, levels=levels), at).select(*spec.SILVER_COLUMNS)
+    return stamp_ingestion(flag_alerts(typed, levels=levels), at).select(*keep, *spec.SILVER_COLUMNS)
 
 
 def refine_readings(
@@ -130,6 +133,7 @@ def refine_readings(
     docs = current_documents(envelopes).select("envelope_id", "network_id", "logical_date")
     return refine_documents(items, docs, strict=strict, at=at, decimals=decimals, levels=levels)
 
+
 def keep_items_in_window(envelopes: DataFrame, items: DataFrame) -> DataFrame:
     """Items of every document kept to that document's own logical day, columns unchanged."""
     docs = with_logical_date(envelopes).select("envelope_id", "logical_date")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
 
@@ -77,3 +77,37 @@ def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = N
         "issue_count",
         _status().alias("status"),
     )
+
+
+def plan_backfills(scored: DataFrame, documents: DataFrame) -> DataFrame:
+    """Unbroken date ranges per network whose days hold too few readings, or none.
+
+    ``scored`` has a row per network-day with ``row_count`` and the ``results`` of its checks; a day is short
+    when its ``volume_min`` check fails. ``documents`` lists the network-days that have a document.
+    """
+    keys = ["network_id", "logical_date"]
+    short = scored.where(F.exists("results", lambda r: (r["check_name"] == "volume_min") & ~r["passed"])).select(*keys, "row_count")
+    delivered = documents.select(*keys).distinct().withColumn("delivered", F.lit(True))
+    nth = F.row_number().over(Window.partitionBy("network_id").orderBy("logical_date"))
+    runs = short.join(delivered, keys, "left").withColumn("run_start", F.date_sub("logical_date", nth))
+    return runs.groupBy("network_id", "run_start").agg(
+        F.min("logical_date").alias("first_day"),
+        F.max("logical_date").alias("last_day"),
+        F.count("*").alias("days"),
+        F.count_if(F.col("delivered").isNull()).alias("undelivered_days"),
+        F.sum("row_count").alias("silver_rows"),
+    ).drop("run_start")
+
+
+def backfill_requests(ranges: DataFrame, requested_at: dt.datetime) -> DataFrame:
+    """``ranges`` as backfill requests that ``backfill_range`` and ``daily_run`` accept."""
+    at = F.lit(requested_at).cast("timestamp")
+    return ranges.select(
+        F.xxhash64("network_id", "first_day", at).alias("run_id"),
+        "network_id",
+        F.lit("backfill").alias("run_kind"),
+        F.date_format("first_day", "yyyy-MM-dd").alias("execution_date"),
+        F.date_format("last_day", "yyyy-MM-dd").alias("end_date"),
+        F.lit(None).cast("long").alias("interval_seconds"),
+        at.alias("requested_at"),
+    )

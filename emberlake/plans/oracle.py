@@ -401,6 +401,86 @@ FROM hot GROUP BY zone_id, zone_name, island"""
 )
 
 
+PLAN_BACKFILLS_SQL = (
+    GATE_AND_MARTS
+    + """,
+short AS (
+  SELECT s.network_id, s.logical_date, s.observed, s.logical_date - CAST(row_number() OVER (PARTITION BY s.network_id ORDER BY s.logical_date) AS INTEGER) AS island,
+    NOT EXISTS (SELECT 1 FROM doc_days d WHERE d.network_id = s.network_id AND d.logical_date = s.logical_date) AS undelivered
+  FROM scored s WHERE s.check_name = 'volume_min' AND NOT s.passed)
+SELECT network_id, min(logical_date) AS first_day, max(logical_date) AS last_day, CAST(count(*) AS BIGINT) AS days,
+  CAST(count(*) FILTER (WHERE undelivered) AS BIGINT) AS undelivered_days, CAST(sum(observed) AS BIGINT) AS silver_rows
+FROM short GROUP BY network_id, island"""
+)
+
+# Each document's readings as a sorted list of distinct rows, then an outer join of both documents.
+RERUN_CHANGES_SQL = (
+    "WITH "
+    + ",".join([DOC_DAYS, PARSED])
+    + """,
+chain AS (SELECT *, lag(envelope_id) OVER (PARTITION BY network_id, logical_date ORDER BY fetched_at, envelope_id) AS replaced_id FROM doc_days),
+readings AS (
+  SELECT envelope_id, coalesce(sensor_id, '<none>') AS sensor, event_time,
+    list_sort(list(DISTINCT concat_ws('|', coalesce(zone_id, '<none>'), coalesce(CAST(temperature_f_v AS VARCHAR), '-'), coalesce(CAST(humidity_pct_v AS VARCHAR), '-'),
+      coalesce(CAST(wind_speed_mph_v AS VARCHAR), '-'), coalesce(CAST(pm25_ugm3_v AS VARCHAR), '-'), coalesce(CAST(battery_pct_v AS VARCHAR), '-'), coalesce(wildfire_risk, '<none>')))) AS content,
+    coalesce(bool_or(wildfire_risk IN ('HIGH', 'CRITICAL')), false) AS alert
+  FROM parsed_items JOIN doc_days USING (envelope_id) WHERE CAST(event_time AS DATE) = logical_date
+  GROUP BY envelope_id, sensor, event_time),
+new AS (SELECT c.envelope_id AS pair, r.* EXCLUDE (envelope_id) FROM chain c JOIN readings r USING (envelope_id) WHERE replaced_id IS NOT NULL),
+old AS (SELECT c.envelope_id AS pair, r.* EXCLUDE (envelope_id) FROM chain c JOIN readings r ON r.envelope_id = c.replaced_id),
+met AS (SELECT pair, new.content AS a, old.content AS b, new.alert AS alert_a, old.alert AS alert_b FROM new FULL JOIN old USING (pair, sensor, event_time))
+SELECT c.envelope_id, c.replaced_id, c.network_id, c.logical_date,
+  count(*) FILTER (WHERE a IS NOT NULL AND b IS NULL) AS added, count(*) FILTER (WHERE a IS NULL AND b IS NOT NULL) AS removed,
+  count(*) FILTER (WHERE a <> b) AS changed, count(*) FILTER (WHERE a = b) AS unchanged,
+  count(*) FILTER (WHERE alert_b) AS alerts_before, count(*) FILTER (WHERE alert_a) AS alerts_after
+FROM chain c LEFT JOIN met ON met.pair = c.envelope_id WHERE c.replaced_id IS NOT NULL
+GROUP BY c.envelope_id, c.replaced_id, c.network_id, c.logical_date"""
+)
+
+
+def _deviation(c: str, lo: float, hi: float) -> str:
+    """Readings of one measure less the median of their zone's other sensors, by a plain self-join."""
+    return f"""
+SELECT r.sensor_id, r.zone_id, r.logical_date AS date, r.n, '{c}' AS measure, r.{c} - median(o.{c}) AS deviation
+FROM (SELECT row_number() OVER () AS n, * FROM settled WHERE {c} BETWEEN {lo} AND {hi}) r
+JOIN settled o ON o.zone_id = r.zone_id AND o.timestamp = r.timestamp AND o.sensor_id <> r.sensor_id AND o.{c} BETWEEN {lo} AND {hi}
+GROUP BY r.sensor_id, r.zone_id, r.logical_date, r.n, r.{c}"""
+
+
+SENSOR_DRIFT_SQL = (
+    "WITH "
+    + ",".join([DOC_DAYS, CURRENT_DOCS, PARSED, SILVER])
+    + f""",
+visits AS (SELECT sensor_id, service_kind, CAST(timezone('UTC', serviced_at) AS DATE) AS visited FROM sensor_service WHERE sensor_id IS NOT NULL AND serviced_at IS NOT NULL),
+settled AS (
+  SELECT * FROM silver s WHERE sensor_id IS NOT NULL AND zone_id IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM visits v WHERE v.service_kind = 'install' AND v.sensor_id = s.sensor_id AND s.logical_date BETWEEN v.visited AND v.visited + 6)),
+deviations AS ({_deviation('temperature_f', -60, 160)} UNION ALL {_deviation('humidity_pct', 0, 100)}),
+drifts AS (
+  SELECT sensor_id, zone_id, date, round(median(deviation) FILTER (WHERE measure = 'temperature_f'), 4) AS temp_drift_f,
+    round(median(deviation) FILTER (WHERE measure = 'humidity_pct'), 4) AS humidity_drift_pct
+  FROM deviations GROUP BY sensor_id, zone_id, date)
+SELECT *, coalesce(abs(temp_drift_f) >= 5, false) OR coalesce(abs(humidity_drift_pct) >= 10, false) AS drifting,
+  (SELECT max(visited) FROM visits v WHERE v.service_kind = 'calibration' AND v.sensor_id = d.sensor_id AND v.visited <= d.date) AS last_calibrated
+FROM drifts d"""
+)
+
+BATTERY_FORECAST_SQL = (
+    GATE_AND_MARTS
+    + """,
+changed AS (SELECT sensor_id, max(CAST(timezone('UTC', serviced_at) AS DATE)) AS changed FROM sensor_service WHERE service_kind = 'battery' AND sensor_id IS NOT NULL GROUP BY sensor_id),
+lows AS (
+  SELECT sensor_id, date, min(min_battery_pct) AS low FROM sensor LEFT JOIN changed USING (sensor_id)
+  WHERE sensor_id IS NOT NULL AND (changed IS NULL OR date > changed) GROUP BY sensor_id, date),
+lines AS (
+  SELECT sensor_id, CAST(count(*) AS BIGINT) AS days, max(date) AS last_date, arg_max(low, date) AS battery_pct, -regr_slope(low, date - DATE '2020-01-01') AS slope
+  FROM lows GROUP BY sensor_id HAVING count(*) >= 2)
+SELECT sensor_id, days, last_date, battery_pct, CASE WHEN abs(slope) < 0.000001 THEN 0 ELSE slope END AS daily_drop,
+  CASE WHEN slope >= 0.000001 THEN battery_pct / slope END AS days_left
+FROM lines"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the queries whose result the SQL states exactly."""
     return {
@@ -434,4 +514,8 @@ def oracle_queries() -> dict[str, str]:
         "sensor_silence": SENSOR_SILENCE_SQL,
         "quality_trend": QUALITY_TREND_SQL,
         "zone_alert_streaks": ZONE_ALERT_STREAKS_SQL,
+        "plan_backfills": PLAN_BACKFILLS_SQL,
+        "rerun_changes": RERUN_CHANGES_SQL,
+        "sensor_drift": SENSOR_DRIFT_SQL,
+        "battery_forecast": BATTERY_FORECAST_SQL,
     }

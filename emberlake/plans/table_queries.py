@@ -8,10 +8,13 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.operators import calendar, documents, health, quality as q, refine, rollup
+from emberlake.operators import calendar, documents, health, quality as q, refine, reruns, rollup, upkeep
+from emberlake.plans import backfill
 from emberlake.plans.backfill import backfill_range as run_backfill
 from emberlake.plans.checked import checked_days
 from emberlake.plans.publish import LakePaths, read_silver, store_drop_log
@@ -20,7 +23,7 @@ from emberlake.session import fresh_folder
 from emberlake.sources import bronze
 from emberlake.sources.days import write_days
 from emberlake.sources.staging import stage
-from emberlake.sources.tables import LakeTables, load_tables
+from emberlake.sources.tables import LakeTables, load_tables, read_table
 
 
 def _silver(t: LakeTables) -> DataFrame:
@@ -255,3 +258,36 @@ def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
 def zone_alert_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive published days with a zone's alert share at or above 10%."""
     return rollup.alert_streaks(zone_risk_daily(spark, folder), 10.0)
+
+
+def plan_backfills(spark: SparkSession, folder: str, lag_days: int = 0) -> DataFrame:
+    """Date ranges per network whose data is missing or too thin, stored as backfill requests too.
+
+    The last ``lag_days`` dates of the covered period may still be arriving and are left out.
+    """
+    t = load_tables(spark, folder)
+    _, last = calendar.covered_period(t.envelopes)
+    scored = _scored(t, kinds=("volume_min",))
+    if last is not None:
+        scored = scored.where(F.col("logical_date") <= F.lit(last - dt.timedelta(days=lag_days)))
+    ranges = stage(backfill.plan_backfills(scored, documents.with_logical_date(t.envelopes)), "backfill-ranges")
+    stage(backfill.backfill_requests(ranges, dt.datetime.now(dt.timezone.utc)), "backfill-requests")
+    return ranges
+
+
+def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document changed that replaced another of its network-day."""
+    t = load_tables(spark, folder)
+    return reruns.rerun_changes(t.envelopes, t.reading_items)
+
+
+def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily deviation of each sensor from the other sensors of its zone."""
+    t = load_tables(spark, folder)
+    silver = refine.refine_readings(t.envelopes, t.reading_items)
+    return upkeep.sensor_drift(silver, read_table(spark, folder, "sensor_service"), q.rules_from_table(t.quality_rules))
+
+
+def battery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that each sensor's battery has left."""
+    return upkeep.battery_forecast(sensor_ops_daily(spark, folder), read_table(spark, folder, "sensor_service"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-LAKE_TABLES = ("networks", "envelopes", "reading_items", "run_requests", "quality_rules")
+LAKE_TABLES = ("networks", "envelopes", "reading_items", "run_requests", "quality_rules", "sensor_service")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -26,13 +26,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is set to shared storage and is used as is. Only when it is
-    unset (a local session, such as in tests) is a fresh local folder created
-    and registered as the checkpoint directory.
+    unset in a local session, such as in tests, is a fresh local folder created
+    and registered as the checkpoint directory; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise ValueError(f"spark.checkpoint.dir must name storage that all executors of {master} share")
         configured = tempfile.mkdtemp(prefix="emberlake-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.shingles import mix, seeds, text_slices, word_hashes
 from emberlake.llm.sorted_runs import runs
-from emberlake.operators.sizing import bounded_broadcast
+from emberlake.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
 from emberlake.sources.staging import stage
 
 SEED, WINDOW = 8, 16
 #: Words that a passage may differ in at one stretch.
 GAP = 40
+#: Chains of a document whose words are looked up together.
+_PACK = 256
 _GAP_COST = 0.1
 _PLACE = seeds(SEED, 9000)
 _NONE = np.iinfo(np.uint64).max
@@ -138,18 +140,25 @@ def _chain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes around each chain: GAP words more on either side."""
-    known, words = None, np.zeros(0, np.uint32)
+    """Word hashes around each chain of a text: GAP words more on either side."""
+    names = ["chain", "begin", "words"]
+    found: tuple[list, list, list] = ([], [], [])
+    size = 0
     for batch in batches:
-        begins, cuts = [], []
-        for k, (first, last) in enumerate(zip(batch["first"].to_pylist(), batch["last"].to_pylist(), strict=True)):
-            text = batch["text"][k]
-            if known is None or not text.equals(known):
-                known = text
-                words = np.concatenate([word_hashes(data, bounds)[0] for _, data, bounds in text_slices(pa.array([text.as_py()], pa.string()))]).astype(np.uint32)
-            begins.append(max(0, first - GAP))
-            cuts.append(words[begins[-1] : last + SEED + GAP].tobytes())
-        yield pa.RecordBatch.from_arrays([batch["chain"], pa.array(begins, pa.int64()), pa.array(cuts, pa.binary())], ["chain", "begin", "words"])
+        for k in range(batch.num_rows):
+            text = pa.array([batch["text"][k].as_py()], pa.string())
+            words = np.concatenate([word_hashes(data, bounds)[0] for _, data, bounds in text_slices(text)]).astype(np.uint32)
+            for end in batch["ends"][k].as_py():
+                begin = max(0, end["first"] - GAP)
+                cut = words[begin : end["last"] + SEED + GAP].tobytes()
+                for column, value in zip(found, (end["chain"], begin, cut), strict=True):
+                    column.append(value)
+                size += len(cut)
+                if size > 8_000_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.binary())], names)
+                    found, size = ([], [], []), 0
+    if found[0]:
+        yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.binary())], names)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -217,19 +226,28 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal_pct: int = 8
     fields = "doc_id long, other_id long, first long, last long, other_first long, other_last long"
     chained = stage(matches.mapInArrow(_chain_rows, fields).withColumn("chain", F.xxhash64("doc_id", "other_id", "first", "other_first", "last", "other_last")), "chains")
 
+    few = chained.count() <= MAX_BROADCAST_ROWS
+
     def words_of(place: str, begin: str, words: str, *columns: str) -> DataFrame:
-        wanted = bounded_broadcast(chained.select(F.col(columns[0]).alias("doc_id"), "chain", F.col(columns[1]).alias("first"), F.col(columns[2]).alias("last")))
-        return docs.join(wanted, "doc_id").select("chain", "first", "last", "text").mapInArrow(_cut_rows, "chain long, begin long, words binary").toDF(place, begin, words)
+        """The words around one side of each chain. A text is read once for up to about _PACK of its chains."""
+        ends = chained.select(F.col(columns[0]).alias("doc_id"), F.struct("chain", F.col(columns[1]).alias("first"), F.col(columns[2]).alias("last")).alias("end"))
+        packs = ends.groupBy("doc_id").agg(F.ceil(F.count("*") / _PACK).alias("packs")).where("packs > 1")
+        dealt = ends.join(bounded_broadcast(packs), "doc_id", "left").withColumn("pack", F.pmod(F.col("end.chain"), F.coalesce("packs", F.lit(1))))
+        wanted = dealt.groupBy("doc_id", "pack").agg(F.collect_list("end").alias("ends"))
+        joined = docs.join(F.broadcast(wanted) if few else wanted, "doc_id")
+        return joined.select("ends", "text").mapInArrow(_cut_rows, "chain long, begin long, words binary").toDF(place, begin, words)
 
     def aligned(*columns: pa.Array) -> pa.Array:
         out = []
-        for f, l, g, m, p, q, u, v in zip(*(c.to_pylist() for c in columns), strict=True):
-            i, j, k, _, equal = align(np.frombuffer(u, np.uint32), np.frombuffer(v, np.uint32), f - p, l - p, g - q, m - q)
-            out.append({"start": p + i, "n_words": j - i, "other_start": q + k, "n_equal": equal})
+        for low in range(0, len(columns[0]), 200):
+            for f, l, g, m, p, q, u, v in zip(*(c.slice(low, 200).to_pylist() for c in columns), strict=True):
+                i, j, k, _, equal = align(np.frombuffer(u, np.uint32), np.frombuffer(v, np.uint32), f - p, l - p, g - q, m - q)
+                out.append({"start": p + i, "n_words": j - i, "other_start": q + k, "n_equal": equal})
         return pa.array(out, pa.struct([(n, pa.int64()) for n in ("start", "n_words", "other_start", "n_equal")]))
 
     sides = chained.join(words_of("chain", "begin", "words", "doc_id", "first", "last"), "chain").join(words_of("chain", "other_begin", "other_words", "other_id", "other_first", "other_last"), "chain")
-    span = F.arrow_udf(aligned, "start long, n_words long, other_start long, n_equal long")
+    # Not to be repeated in the filter below: each use of the function has a Python process of its own.
+    span = F.arrow_udf(aligned, "start long, n_words long, other_start long, n_equal long").asNondeterministic()
     passages = sides.withColumn("p", span("first", "last", "other_first", "other_last", "begin", "other_begin", "words", "other_words"))
     passages = passages.select("doc_id", "p.start", "p.n_words", "other_id", "p.other_start", "p.n_equal")
     return passages.where((F.col("n_words") >= min_words) & (100 * F.col("n_equal") >= min_equal_pct * F.col("n_words"))).distinct()

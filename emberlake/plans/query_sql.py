@@ -481,7 +481,7 @@ FROM lines"""
 )
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_by_query() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the queries whose result the SQL states exactly."""
     return {
         "day_windows": DAY_WINDOWS_SQL,

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from emberlake.plans import oracle, table_queries
+from emberlake.plans import query_sql, table_queries
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
-NAMES = sorted(n for n in oracle.oracle_queries() if hasattr(table_queries, n))
+NAMES = sorted(n for n in query_sql.sql_by_query() if hasattr(table_queries, n))
 
 
 @pytest.fixture(scope="module")
@@ -24,5 +24,5 @@ def con(folder):
 def test_query_matches_sql(spark, folder, con, name):
     df = getattr(table_queries, name)(spark, folder)
     got = rows_of_spark(df, df.columns)
-    want = rows_of_duck(con, oracle.oracle_queries()[name], df.columns)
+    want = rows_of_duck(con, query_sql.sql_by_query()[name], df.columns)
     assert got == want, diff(got, want)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from emberlake.llm import queries
+from emberlake.llm import passages, queries
 from emberlake.llm.adaptive_quality import judge_quality
 from emberlake.llm.bpe_automaton import compile_merges
 from emberlake.llm.bpe_text import with_token_ids
@@ -83,19 +83,25 @@ def test_near_duplicates_equal_brute_force(docs, texts):
 
 
 def test_shared_passages_are_found_and_cut(docs, texts):
-    passages = shared_passages(docs)
-    rows = passages.collect()
+    shared = shared_passages(docs)
+    rows = shared.collect()
     start = next(k for k, t in enumerate(texts) if t and prose(2, 70) in t)
     hits = {r["doc_id"]: r for r in rows if r["other_id"] == start}
     assert {start + 1, start + 2, start + 3} == set(hits)
     assert all((r["start"], r["n_words"], r["n_equal"]) == (60, 70, 70) for r in hits.values())
     assert not {r["doc_id"] for r in rows} & {k for k, t in enumerate(texts) if not t or len(t.split()) < 50}
-    left = {r["doc_id"]: r for r in without_passages(docs, passages).collect()}
+    left = {r["doc_id"]: r for r in without_passages(docs, shared).collect()}
     assert left[start]["text"] == texts[start] and left[0]["text"] is None
     assert left[start + 1]["text"] == f"{prose(51, 60)} {prose(91, 40)}" and left[start + 1]["n_chars"] == len(left[start + 1]["text"])
     assert shared_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_a_text_with_many_chains(docs, monkeypatch):
+    whole = {tuple(r) for r in shared_passages(docs).collect()}
+    monkeypatch.setattr(passages, "_PACK", 1)
+    assert whole and {tuple(r) for r in shared_passages(docs).collect()} == whole
+
+
 def test_chains_skip_matches_out_of_order():
     assert chains([0, 10, 20, 30], [100, 110, 5, 130]) == [(0, 30, 100, 130), (20, 20, 5, 5)]
     assert cut_words("  a b\nc d ", [(1, 2)]) == "  a d "

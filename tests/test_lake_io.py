@@ -1,11 +1,13 @@
 import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberlake import spec
+from emberlake.session import checkpoint_root
 from emberlake.sources import bronze
 from emberlake.sources.days import read_days, write_days
 from tests.lake_fixtures import envelope, item, lake, reading, silver_rows
@@ -112,3 +114,10 @@ def test_a_document_of_any_size_is_stored_as_one(spark, scratch):
     landed = {r["envelope_id"]: r["reading_count"] for r in bronze.land_raw(bronze.documents_from_tables(t.envelopes, t.reading_items.union(many)), root).collect()}
     assert landed == {1: 100_001, 2: 1}
     assert bronze.read_envelopes(spark, root).count() == 2
+
+
+def test_a_cluster_needs_a_shared_working_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)

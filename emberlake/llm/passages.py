@@ -3,8 +3,8 @@
 Seeds are sequences of SEED words, chosen as the smallest hash of any WINDOW in a row, so
 that equal passages give equal seeds. Every seed is matched with the earliest document that
 holds it, which is one match for each place and not one for each pair. The matches of two
-documents are chained in order with costs for gaps, and each chain is aligned word by word
-and extended at its ends, so that passages with a few changed words are found whole.
+documents are chained in order with costs for gaps. The words around each chain, even of a
+single seed, are aligned one by one, so that passages with changed words are found whole.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from emberlake.llm.sorted_runs import runs
 from emberlake.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
 from emberlake.sources.staging import stage
 
-SEED, WINDOW = 8, 16
+#: Short and dense, so that some seed is left whole where every fifth word is changed.
+SEED, WINDOW = 5, 4
 #: Words that a passage may differ in at one stretch.
 GAP = 40
 #: Chains of a document whose words are looked up together.
 _PACK = 256
-_GAP_COST = 0.1
+_GAP_COST = 0.05
+#: Words aligned at once.
+_TILE = 512
 _PLACE = seeds(SEED, 9000)
 _NONE = np.iinfo(np.uint64).max
 _WORD = regex.compile(r"[^\x20\x09-\x0D]+")
@@ -131,7 +134,7 @@ def _chain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "other_id", "first", "last", "other_first", "other_last"]
     rows: list[tuple] = []
     for (doc_id, other_id), (x, y) in runs(batches, 2):
-        rows += [(doc_id, other_id, *c) for c in chains(x, y) if c[1] - c[0] >= WINDOW - SEED]
+        rows += [(doc_id, other_id, *c) for c in chains(x, y)]
         if len(rows) > 20_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
             rows = []
@@ -139,8 +142,8 @@ def _chain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
 
 
-def _cut_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes around each chain of a text: GAP words more on either side."""
+def _cut_rows(batches: Iterable[pa.RecordBatch], around: int) -> Iterator[pa.RecordBatch]:
+    """Word hashes of each chain of a text, with ``around`` words more on either side."""
     names = ["chain", "begin", "words"]
     found: tuple[list, list, list] = ([], [], [])
     size = 0
@@ -149,8 +152,8 @@ def _cut_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = pa.array([batch["text"][k].as_py()], pa.string())
             words = np.concatenate([word_hashes(data, bounds)[0] for _, data, bounds in text_slices(text)]).astype(np.uint32)
             for end in batch["ends"][k].as_py():
-                begin = max(0, end["first"] - GAP)
-                cut = words[begin : end["last"] + SEED + GAP].tobytes()
+                begin = max(0, end["first"] - around)
+                cut = words[begin : end["last"] + SEED + around].tobytes()
                 for column, value in zip(found, (end["chain"], begin, cut), strict=True):
                     column.append(value)
                 size += len(cut)
@@ -161,51 +164,106 @@ def _cut_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.binary())], names)
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence."""
-    row = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        hit = np.append(0, row[:-1] + (b == word))
-        row = np.maximum.accumulate(np.maximum(row, hit))
-    return int(row[-1])
-
+def _common(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence, from the last to the first.
 
-def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two sequences agree from their start, past single changed words; equal words in it."""
-    n = min(len(a), len(b))
-    same = a[:n] == b[:n]
-    total = np.cumsum(np.where(same, 1, -3))
-    if not n or total.max() <= 0:
-        return 0, 0
-    low = np.flatnonzero(np.maximum.accumulate(total) - total > 6)
-    end = int(total[: low[0] if len(low) else n].argmax()) + 1
-    return (end, int(same[:end].sum())) if total[end - 1] > 0 else (0, 0)
+    Row i has a bit for each place in b, 0 where a[: i + 1] has one more word in common with
+    b up to there than before it; whole rows are computed as one number.
+    """
+    places: dict[int, int] = {}
+    for j, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << j
+    row = every = (1 << len(b)) - 1
+    rows = []
+    for word in a:
+        hit = row & places.get(word, 0)
+        row = (row + hit | row - hit) & every
+        rows.append(row)
+    found, i, j = [], len(a) - 1, len(b) - 1
+    while i >= 0 and j >= 0:
+        if a[i] == b[j]:
+            found.append((i, j))
+            i, j = i - 1, j - 1
+        elif rows[i] >> j & 1:
+            j -= 1
+        else:
+            i -= 1
+    return found
 
 
-def align(a: np.ndarray, b: np.ndarray, a_first: int, a_last: int, b_first: int, b_last: int) -> tuple[int, int, int, int, int]:
-    """Align two word sequences around a chain: bounds in a, bounds in b, equal words.
+def align(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal words of two sequences, in order in both.
 
-    The chain's ends are seeds and so agree; between them, stretches that agree are stepped
-    over and the rest is aligned by longest common subsequence.
+    Stretches that agree are stepped over, and the rest is aligned by longest common
+    subsequence, in tiles of which the first half counts.
     """
-    i, j, stop_i, stop_j = a_first, b_first, a_last + SEED, b_last + SEED
-    equal = 0
-    while i < stop_i and j < stop_j:
-        n = min(stop_i - i, stop_j - j)
+    i = j = 0
+    x, y = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    while i < len(a) and j < len(b):
+        n = min(len(a) - i, len(b) - j, _TILE)
         differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
         run = int(differ[0]) if len(differ) else n
-        equal, i, j = equal + run, i + run, j + run
-        if i >= stop_i or j >= stop_j:
+        if run:
+            x.append(np.arange(i, i + run))
+            y.append(np.arange(j, j + run))
+            i, j = i + run, j + run
+            continue
+        found = _common(a[i : i + _TILE].tolist(), b[j : j + _TILE].tolist())[::-1]
+        last = i + _TILE >= len(a) and j + _TILE >= len(b)
+        if not last:
+            found = [(k, m) for k, m in found if max(k, m) < _TILE // 2]
+        if found:
+            k, m = np.array(found).T
+            x.append(i + k)
+            y.append(j + m)
+        if last:
             break
-        u, v = a[i : min(stop_i, i + 2 * GAP)], b[j : min(stop_j, j + 2 * GAP)]
-        # The next place where SEED / 2 words agree ends the stretch that differs.
-        grams = {tuple(v[k : k + SEED // 2].tolist()): k for k in range(len(v) - SEED // 2, -1, -1)}
-        step = next(((k, grams[g]) for k in range(len(u)) if (g := tuple(u[k : k + SEED // 2].tolist())) in grams and len(g) == SEED // 2), (len(u), len(v)))
-        equal += _common(u[: step[0]], v[: step[1]])
-        i, j = i + step[0], j + step[1]
-    back, same_back = _reach(a[:a_first][::-1], b[:b_first][::-1])
-    on, same_on = _reach(a[stop_i:], b[stop_j:])
-    return a_first - back, stop_i + on, b_first - back, stop_j + on, equal + same_back + same_on
+        i, j = (int(x[-1][-1]) + 1, int(y[-1][-1]) + 1) if found else (i + _TILE // 2, j + _TILE // 2)
+    return np.concatenate(x), np.concatenate(y)
+
+
+def find_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_equal_pct: int) -> Iterator[tuple[int, int, int, int]]:
+    """Passages that two word sequences share: start in a, words, start in b, equal words.
+
+    An equal word gains 1 and a differing one costs so much that a passage ends where more
+    words differ than the rest of it is worth.
+    """
+    least = -(-min_words * min_equal_pct // 100)
+    # Most chains are of common phrases: too few words in common, in whatever order.
+    if sum(map(set(b.tolist()).__contains__, a.tolist())) < least:
+        return
+    x, y = align(a, b)
+    if len(x) < least:
+        return
+    skipped = np.append(0, np.maximum(np.diff(x), np.diff(y)) - 1)
+    sums = np.cumsum(skipped)
+    cuts = [0, *np.flatnonzero(skipped > GAP).tolist(), len(x)]
+    waiting = list(zip(cuts[:-1], cuts[1:], strict=True))
+    while waiting:
+        low, high = waiting.pop()
+        if high - low < least:
+            continue
+        total = np.arange(high - low) - (sums[low:high] - sums[low])
+        last = int((total - np.minimum.accumulate(total)).argmax())
+        first = low + int(total[: last + 1].argmin())
+        last += low
+        if x[last] - x[first] + 1 < min_words:
+            # Changed words near its ends may have cost it words that count.
+            starts = np.arange(low, first + 1)
+            ends = np.maximum(last, np.searchsorted(x[:high], x[starts] + min_words - 1))
+            starts, ends = starts[ends < high], ends[ends < high]
+            spare = (100 - min_equal_pct) * (ends + 1 - starts) - min_equal_pct * (sums[ends] - sums[starts])
+            if len(spare) and spare.max() >= 0:
+                first, last = int(starts[spare.argmax()]), int(ends[spare.argmax()])
+        waiting += [(low, first), (last + 1, high)]
+        i, j, stop_i, stop_j, equal = int(x[first]), int(y[first]), int(x[last]) + 1, int(y[last]) + 1, last + 1 - first
+        # A word at an end may have been aligned with another one like it.
+        while i and j and a[i - 1] == b[j - 1]:
+            i, j, equal = i - 1, j - 1, equal + 1
+        while stop_i < len(a) and stop_j < len(b) and a[stop_i] == b[stop_j]:
+            stop_i, stop_j, equal = stop_i + 1, stop_j + 1, equal + 1
+        if stop_i - i >= min_words and 100 * equal >= min_equal_pct * (stop_i - i):
+            yield i, stop_i - i, j, equal
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50, min_equal_pct: int = 80) -> DataFrame:
@@ -226,6 +284,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal_pct: int = 8
     fields = "doc_id long, other_id long, first long, last long, other_first long, other_last long"
     chained = stage(matches.mapInArrow(_chain_rows, fields).withColumn("chain", F.xxhash64("doc_id", "other_id", "first", "other_first", "last", "other_last")), "chains")
 
+    # From a single seed, a passage may reach this far to either side.
+    around = min_words + 2 * SEED
     few = chained.count() <= MAX_BROADCAST_ROWS
 
     def words_of(place: str, begin: str, words: str, *columns: str) -> DataFrame:
@@ -235,22 +295,21 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal_pct: int = 8
         dealt = ends.join(bounded_broadcast(packs), "doc_id", "left").withColumn("pack", F.pmod(F.col("end.chain"), F.coalesce("packs", F.lit(1))))
         wanted = dealt.groupBy("doc_id", "pack").agg(F.collect_list("end").alias("ends"))
         joined = docs.join(F.broadcast(wanted) if few else wanted, "doc_id")
-        return joined.select("ends", "text").mapInArrow(_cut_rows, "chain long, begin long, words binary").toDF(place, begin, words)
+        return joined.select("ends", "text").mapInArrow(lambda batches: _cut_rows(batches, around), "chain long, begin long, words binary").toDF(place, begin, words)
 
-    def aligned(*columns: pa.Array) -> pa.Array:
-        out = []
-        for low in range(0, len(columns[0]), 200):
-            for f, l, g, m, p, q, u, v in zip(*(c.slice(low, 200).to_pylist() for c in columns), strict=True):
-                i, j, k, _, equal = align(np.frombuffer(u, np.uint32), np.frombuffer(v, np.uint32), f - p, l - p, g - q, m - q)
-                out.append({"start": p + i, "n_words": j - i, "other_start": q + k, "n_equal": equal})
-        return pa.array(out, pa.struct([(n, pa.int64()) for n in ("start", "n_words", "other_start", "n_equal")]))
+    def passage_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for low in range(0, batch.num_rows, 200):
+                for doc_id, other_id, p, q, u, v in zip(*(c.to_pylist() for c in batch.slice(low, 200).columns), strict=True):
+                    for i, n, j, equal in find_passages(np.frombuffer(u, np.uint32), np.frombuffer(v, np.uint32), min_words, min_equal_pct):
+                        rows.append((doc_id, p + i, n, other_id, q + j, equal))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc_id", "start", "n_words", "other_id", "other_start", "n_equal"])
 
     sides = chained.join(words_of("chain", "begin", "words", "doc_id", "first", "last"), "chain").join(words_of("chain", "other_begin", "other_words", "other_id", "other_first", "other_last"), "chain")
-    # Not to be repeated in the filter below: each use of the function has a Python process of its own.
-    span = F.arrow_udf(aligned, "start long, n_words long, other_start long, n_equal long").asNondeterministic()
-    passages = sides.withColumn("p", span("first", "last", "other_first", "other_last", "begin", "other_begin", "words", "other_words"))
-    passages = passages.select("doc_id", "p.start", "p.n_words", "other_id", "p.other_start", "p.n_equal")
-    return passages.where((F.col("n_words") >= min_words) & (100 * F.col("n_equal") >= min_equal_pct * F.col("n_words"))).distinct()
+    sides = sides.select("doc_id", "other_id", "begin", "other_begin", "words", "other_words")
+    return sides.mapInArrow(passage_rows, "doc_id long, start long, n_words long, other_id long, other_start long, n_equal long").distinct()
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -102,6 +102,17 @@ def test_passages_of_a_text_with_many_chains(docs, monkeypatch):
     assert whole and {tuple(r) for r in shared_passages(docs).collect()} == whole
 
 
+def test_passages_with_every_fifth_word_changed_are_found(spark):
+    rows = []
+    for k in range(60):
+        words = prose(3000 + k, 50 + k % 3 * 15).split()
+        inner = random.Random(k).sample(range(1, len(words) - 1), len(words) * (5 + k % 4 * 5) // 100)
+        other = [f"x{j}" if j in inner else w for j, w in enumerate(words)]
+        rows += [(k, f"{prose(4000 + k, 40)} {' '.join(words)} {prose(5000 + k, 40)}"), (100 + k, f"{prose(6000 + k, 30)} {' '.join(other)} {prose(7000 + k, 40)}")]
+    found = {(r["doc_id"], r["other_id"]) for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found & {(100 + k, k) for k in range(60)}) >= 57 and all(a == b + 100 for a, b in found)
+
+
 def test_chains_skip_matches_out_of_order():
     assert chains([0, 10, 20, 30], [100, 110, 5, 130]) == [(0, 30, 100, 130), (20, 20, 5, 5)]
     assert cut_words("  a b\nc d ", [(1, 2)]) == "  a d "

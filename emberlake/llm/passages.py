@@ -225,8 +225,9 @@ def align(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def find_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_equal_pct: int) -> Iterator[tuple[int, int, int, int]]:
     """Passages that two word sequences share: start in a, words, start in b, equal words.
 
-    An equal word gains 1 and a differing one costs so much that a passage ends where more
-    words differ than the rest of it is worth.
+    An equal word gains 1 and a differing one costs 1, so a passage ends where more words
+    differ than the rest of it has equal ones. If too few words of it are equal, differing
+    ones cost twice as much, which takes it apart at its widest differing stretches.
     """
     least = -(-min_words * min_equal_pct // 100)
     # Most chains are of common phrases: too few words in common, in whatever order.
@@ -238,12 +239,12 @@ def find_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_equal_pct: i
     skipped = np.append(0, np.maximum(np.diff(x), np.diff(y)) - 1)
     sums = np.cumsum(skipped)
     cuts = [0, *np.flatnonzero(skipped > GAP).tolist(), len(x)]
-    waiting = list(zip(cuts[:-1], cuts[1:], strict=True))
+    waiting = [(low, high, 1) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
     while waiting:
-        low, high = waiting.pop()
+        low, high, cost = waiting.pop()
         if high - low < least:
             continue
-        total = np.arange(high - low) - (sums[low:high] - sums[low])
+        total = np.arange(high - low) - cost * (sums[low:high] - sums[low])
         last = int((total - np.minimum.accumulate(total)).argmax())
         first = low + int(total[: last + 1].argmin())
         last += low
@@ -255,14 +256,16 @@ def find_passages(a: np.ndarray, b: np.ndarray, min_words: int, min_equal_pct: i
             spare = (100 - min_equal_pct) * (ends + 1 - starts) - min_equal_pct * (sums[ends] - sums[starts])
             if len(spare) and spare.max() >= 0:
                 first, last = int(starts[spare.argmax()]), int(ends[spare.argmax()])
-        waiting += [(low, first), (last + 1, high)]
+        waiting += [(low, first, cost), (last + 1, high, cost)]
         i, j, stop_i, stop_j, equal = int(x[first]), int(y[first]), int(x[last]) + 1, int(y[last]) + 1, last + 1 - first
         # A word at an end may have been aligned with another one like it.
         while i and j and a[i - 1] == b[j - 1]:
             i, j, equal = i - 1, j - 1, equal + 1
         while stop_i < len(a) and stop_j < len(b) and a[stop_i] == b[stop_j]:
             stop_i, stop_j, equal = stop_i + 1, stop_j + 1, equal + 1
-        if stop_i - i >= min_words and 100 * equal >= min_equal_pct * (stop_i - i):
+        if 100 * equal < min_equal_pct * (stop_i - i):
+            waiting.append((first, last + 1, 2 * cost))
+        elif stop_i - i >= min_words:
             yield i, stop_i - i, j, equal
 
 

@@ -113,6 +113,12 @@ def test_passages_with_every_fifth_word_changed_are_found(spark):
     assert len(found & {(100 + k, k) for k in range(60)}) >= 57 and all(a == b + 100 for a, b in found)
 
 
+def test_a_filled_in_part_does_not_hide_the_passage_before_it(spark):
+    notice, end = prose(8000, 57), prose(8001, 30)
+    docs = spark.createDataFrame([(k, f"{prose(8010 + k, 30)} {notice} {prose(8020 + k, 28)} {end} {prose(8030 + k, 30)}") for k in range(2)], "doc_id long, text string")
+    assert {(r["doc_id"], r["start"], r["n_words"], r["n_equal"]) for r in shared_passages(docs).collect()} == {(1, 30, 57, 57)}
+
+
 def test_chains_skip_matches_out_of_order():
     assert chains([0, 10, 20, 30], [100, 110, 5, 130]) == [(0, 30, 100, 130), (20, 20, 5, 5)]
     assert cut_words("  a b\nc d ", [(1, 2)]) == "  a d "

@@ -49,7 +49,7 @@ def _sliding(x: np.ndarray, reduce, ahead: bool) -> np.ndarray:
     return x
 
 
-def find_seeds(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def find_seeds(texts: pa.Array, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of the texts: first row, and row, word position and hash of every seed."""
     for row, data, bounds in text_slices(texts):
         words, _, _, at = word_hashes(data, bounds)
@@ -69,20 +69,25 @@ def find_seeds(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         chosen = _sliding(_sliding(spread, np.minimum, True), np.maximum, False)[place] == hashes[inside]
         inside = inside[chosen]
         text, hashes = text[inside], hashes[inside]
-        # The n-th time that a text repeats a seed, it is another seed: loops match in step.
+        # In a loop, the n-th time that a text repeats a seed, it is another seed: loops match in
+        # step. Copies that start min_words or more after the last one are none, and a long loop
+        # counts anew every min_words, so that all of it matches a shorter one.
         order = np.lexsort((inside, hashes, text))
-        again = (text[order][1:] == text[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])
+        place, every = inside[order], np.arange(len(order))
+        again = (text[order][1:] == text[order][:-1]) & (hashes[order][1:] == hashes[order][:-1]) & (np.diff(place) < min_words)
         if again.any():
-            first = np.append(0, np.where(again, 0, np.arange(1, len(order))))
-            times = np.arange(len(order)) - np.maximum.accumulate(first)
+            again = np.append(False, again)
+            turn = (place - place[np.maximum.accumulate(np.where(again, 0, every))]) // min_words
+            again[1:] &= turn[1:] == turn[:-1]
+            times = every - np.maximum.accumulate(np.where(again, 0, every))
             hashes[order] = np.where(times > 0, mix(hashes[order] + times.astype(np.uint64)), hashes[order])
         yield row, text, inside - at[text], hashes.view(np.int64)
 
 
-def _seed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seed_rows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        for row, text, place, hashes in find_seeds(batch["text"]):
+        for row, text, place, hashes in find_seeds(batch["text"], min_words):
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids[row + text]), pa.array(place.astype(np.int32))], ["seed", "doc_id", "place"])
 
 
@@ -280,7 +285,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal_pct: int = 8
     different earlier documents, and then overlap.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stage(docs.mapInArrow(_seed_rows, "seed long, doc_id long, place int"), "seeds")
+    found = stage(docs.mapInArrow(lambda batches: _seed_rows(batches, min_words), "seed long, doc_id long, place int"), "seeds")
     earliest = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("e"), F.max("doc_id").alias("latest")).where("e.doc_id < latest")
     matches = found.join(earliest.select("seed", F.col("e.doc_id").alias("other_id"), F.col("e.place").alias("other_place")), "seed").where("doc_id != other_id")
     matches = matches.select("doc_id", "other_id", "place", "other_place").repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place", "other_place")

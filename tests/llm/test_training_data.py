@@ -119,6 +119,14 @@ def test_a_filled_in_part_does_not_hide_the_passage_before_it(spark):
     assert {(r["doc_id"], r["start"], r["n_words"], r["n_equal"]) for r in shared_passages(docs).collect()} == {(1, 30, 57, 57)}
 
 
+def test_every_copy_of_a_passage_in_a_text_is_found(spark):
+    notice = prose(8100, 60)
+    rows = [(1, f"{prose(8101, 30)} {notice}"), (2, f"{notice} {prose(8102, 40)} {notice} {prose(8103, 20)} {notice}"), (3, "la " * 120), (4, "la " * 400)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["start"], r["n_words"]) for r in found if r["doc_id"] == 2} == {(0, 60), (100, 60), (180, 60)}
+    assert {k for r in found if r["doc_id"] == 4 for k in range(r["start"], r["start"] + r["n_words"])} == set(range(400))
+
+
 def test_chains_skip_matches_out_of_order():
     assert chains([0, 10, 20, 30], [100, 110, 5, 130]) == [(0, 30, 100, 130), (20, 20, 5, 5)]
     assert cut_words("  a b\nc d ", [(1, 2)]) == "  a d "

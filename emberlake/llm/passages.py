@@ -2,7 +2,9 @@
 
 Seeds are sequences of SEED words, chosen as the smallest hash of any WINDOW in a row, so
 that equal passages give equal seeds. Every seed is matched with the earliest document that
-holds it, which is one match for each place and not one for each pair. The matches of two
+holds it, which is one match for each place and not one for each pair. Two seeds half a
+passage apart are matched as one too: the earliest document with both is found even if others
+before it hold either half. The matches of two
 documents are chained in order with costs for gaps. The words around each chain, even of a
 single seed, are aligned one by one, so that passages with changed words are found whole.
 """
@@ -24,6 +26,8 @@ from emberlake.sources.staging import stage
 
 #: Short and dense, so that some seed is left whole where every fifth word is changed.
 SEED, WINDOW = 5, 4
+#: Window of the seeds that are paired.
+_WIDE = 8
 #: Words that a passage may differ in at one stretch.
 GAP = 40
 #: Chains of a document whose words are looked up together.
@@ -36,10 +40,10 @@ _NONE = np.iinfo(np.uint64).max
 _WORD = regex.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _sliding(x: np.ndarray, reduce, ahead: bool) -> np.ndarray:
-    """Minimum or maximum of WINDOW values from each place on, or up to it."""
+def _sliding(x: np.ndarray, reduce, ahead: bool, window: int) -> np.ndarray:
+    """Minimum or maximum of ``window`` values from each place on, or up to it."""
     step = 1
-    while step < WINDOW:
+    while step < window:
         part = x.copy()
         if ahead:
             part[:-step] = reduce(x[:-step], x[step:])
@@ -63,12 +67,16 @@ def find_seeds(texts: pa.Array, min_words: int) -> Iterator[tuple[int, np.ndarra
         text = np.searchsorted(at, np.arange(n), "right") - 1
         inside = np.flatnonzero(np.arange(n) + SEED <= at[text + 1])
         # Texts are set apart by a window of blanks, so that no seed depends on its neighbours.
-        spread = np.full(n + WINDOW * len(at), _NONE)
-        place = inside + WINDOW * text[inside]
+        spread = np.full(n + _WIDE * len(at), _NONE)
+        place = inside + _WIDE * text[inside]
         spread[place] = hashes[inside]
-        chosen = _sliding(_sliding(spread, np.minimum, True), np.maximum, False)[place] == hashes[inside]
-        inside = inside[chosen]
-        text, hashes = text[inside], hashes[inside]
+        chosen, wide = (inside[_sliding(_sliding(spread, np.minimum, True, w), np.maximum, False, w)[place] == hashes[inside]] for w in (WINDOW, _WIDE))
+        second = np.searchsorted(wide, wide + min_words // 2)
+        first, second = wide[second < len(wide)], wide[second[second < len(wide)]]
+        near = (text[first] == text[second]) & (second - first + SEED <= min_words)
+        pairs = mix(hashes[first[near]] * _PLACE[0] + hashes[second[near]])
+        inside, hashes = np.append(chosen, first[near]), np.append(hashes[chosen], pairs)
+        text = text[inside]
         # In a loop, the n-th time that a text repeats a seed, it is another seed: loops match in
         # step. Copies that start min_words or more after the last one are none, and a long loop
         # counts anew every min_words, so that all of it matches a shorter one.
@@ -138,7 +146,8 @@ def chains(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
 def _chain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "other_id", "first", "last", "other_first", "other_last"]
     rows: list[tuple] = []
-    for (doc_id, other_id), (x, y) in runs(batches, 2):
+    for (doc_id, other_id), places in runs(batches, 2):
+        x, y = zip(*sorted(set(zip(*places, strict=True))), strict=True)
         rows += [(doc_id, other_id, *c) for c in chains(x, y)]
         if len(rows) > 20_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)

@@ -127,6 +127,16 @@ def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     assert {k for r in found if r["doc_id"] == 4 for k in range(r["start"], r["start"] + r["n_words"])} == set(range(400))
 
 
+def test_a_passage_is_found_though_its_parts_occur_earlier(spark):
+    rows = []
+    for k in range(20):
+        words = prose(8200 + k, 60).split()
+        for n, part in enumerate((words[:34], words[26:], words, words)):
+            rows.append((100 * n + k, f"{prose(9000 + 100 * n + k, 30)} {' '.join(part)} {prose(9500 + 100 * n + k, 30)}"))
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"], r["start"], r["n_words"]) for r in found} == {(300 + k, 200 + k, 30, 60) for k in range(20)}
+
+
 def test_chains_skip_matches_out_of_order():
     assert chains([0, 10, 20, 30], [100, 110, 5, 130]) == [(0, 30, 100, 130), (20, 20, 5, 5)]
     assert cut_words("  a b\nc d ", [(1, 2)]) == "  a d "

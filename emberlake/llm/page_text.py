@@ -1,7 +1,8 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Every page is parsed into elements. Subtrees outside the article are hashed and counted per
-host in Spark, and those on many pages of a host are deleted as its template. What a page
+host and per section of it in Spark, and those on many pages of either are deleted as its
+template. What a page
 marks as its article is content even if other pages have it too, such as a quoted sentence.
 """
 
@@ -133,32 +134,36 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
 
 def _mark_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, marks = [], []
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+        places, marks = [], []
+        for host, section, page in zip(*(batch[c].to_pylist() for c in ("host", "section", "html")), strict=True):
             own = {x.mark for x in _walk(parse(page or "")) if x.tag not in ("html", "body")}
-            marks += [0, *own]
-            hosts += [host] * (len(own) + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(marks, pa.int64())], ["host", "mark"])
+            for place in (host, section) if section else (host,):
+                marks += [0, *own]
+                places += [place] * (len(own) + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.string()), pa.array(marks, pa.int64())], ["place", "mark"])
 
 
 def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
     """``pages`` (url, html) with ``text``: the main text of each page, empty if none.
 
-    A subtree is part of a host's template if it is on ``least_pages`` pages and on
-    ``least_share`` of all pages of that host, so a host has few of them however many pages it
-    has. Pages without a url form one host. A null page has no text. Other columns stay; one
+    A subtree is part of a template if it is on ``least_pages`` pages and on ``least_share`` of
+    all pages of a host, or of a section of it: the pages whose paths start with the same
+    folder. So the menu of a section goes however many pages the rest of the host has. Pages without a url form one host. A null page has no text. Other columns stay; one
     named ``text`` is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages["url"], r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    counts = pages.select(host.alias("host"), "html").mapInArrow(_mark_rows, "host string, mark long").groupBy("host", "mark").agg(F.count("*").alias("n"))
+    folder = F.regexp_extract(pages["url"], r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+/+([^/?#]+)/", 1)
+    section = F.when(folder != "", F.concat(host, F.lit("/"), folder))
+    counts = pages.select(host.alias("host"), section.alias("section"), "html").mapInArrow(_mark_rows, "place string, mark long").groupBy("place", "mark").agg(F.count("*").alias("n"))
     counts = stage(counts, "subtree-counts")
-    totals = counts.where("mark = 0").select(F.col("host").alias("of_host"), F.col("n").alias("pages"))
-    often = counts.where((F.col("mark") != 0) & (F.col("n") >= least_pages)).join(totals, F.col("host") == F.col("of_host")).where(F.col("n") >= least_share * F.col("pages"))
-    templates = stage(often.groupBy("of_host").agg(F.collect_set("mark").alias("template")), "site-templates")
+    totals = counts.where("mark = 0").select(F.col("place").alias("of_place"), F.col("n").alias("pages"))
+    often = counts.where((F.col("mark") != 0) & (F.col("n") >= least_pages)).join(totals, F.col("place") == F.col("of_place")).where(F.col("n") >= least_share * F.col("pages"))
+    templates = stage(often.groupBy("of_place").agg(F.collect_set("mark").alias("template")), "site-templates")
+    of_host, of_section = (templates.select(F.col("of_place").alias(f"of_{x}"), F.col("template").alias(f"{x}_template")) for x in ("host", "section"))
 
-    def read(html_: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(h or "", frozenset(t or ())) for h, t in zip(html_.to_pylist(), template.to_pylist(), strict=True)], pa.string())
+    def read(html_: pa.Array, *templates: pa.Array) -> pa.Array:
+        return pa.array([main_text(h or "", frozenset(t or ()).union(u or ())) for h, t, u in zip(html_.to_pylist(), *(x.to_pylist() for x in templates), strict=True)], pa.string())
 
     kept = pages.drop("text")
-    joined = kept.join(templates, host == templates["of_host"], "left")
-    return joined.select(*[kept[c] for c in kept.columns], F.arrow_udf(read, "string")(kept["html"], templates["template"]).alias("text"))
+    joined = kept.join(of_host, host == of_host["of_host"], "left").join(of_section, section == of_section["of_section"], "left")
+    return joined.select(*[kept[c] for c in kept.columns], F.arrow_udf(read, "string")(kept["html"], of_host["host_template"], of_section["section_template"]).alias("text"))

@@ -231,6 +231,13 @@ def test_article_text_and_site_templates(spark):
     assert found == {k: prose(k, 20) for k in range(12)} | {50: "", 51: f"Welcome to our site {prose(51, 20)}"}
 
 
+def test_the_menu_of_a_small_section_is_template(spark):
+    menu = "<ul><li>Spring</li><li>Autumn</li></ul>"
+    pages = [(f"http://big.org/{'seeds' if k < 9 else 'tools'}/{k}", f"<body>{menu if k < 9 else ''}<p>{prose(k, 12)}</p></body>") for k in range(150)]
+    found = {r["url"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert found == {url: prose(k, 12) for k, (url, _) in enumerate(pages)}
+
+
 def test_archives_of_both_versions_become_warc(spark):
     """Two small legacy archives, made up for the test."""
     same, http = b"s" * 150, b"HTTP/1.0 200 OK\r\nX: 1\r\n\r\n"

@@ -119,19 +119,24 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 12, rate: float =
     return ByteNetwork(weights[0].astype(np.float32), weights[1].astype(np.float32), weights[2])
 
 
-def fit_quality(labelled: DataFrame, rows: int = 2000, most_bytes: int = 4096) -> ByteNetwork:
+def fit_quality(labelled: DataFrame, rows: int = 2000, most_bytes: int = 100_000_000) -> ByteNetwork:
     """Train on ``labelled`` (doc_id, text, quality).
 
     A sample of at most ``rows`` rows, half of each label if there are enough, goes to the
-    driver, each with at most ``most_bytes`` bytes of its text; that bounds the sample and
-    does not affect scoring. Rows without a label or text are left out.
+    driver with whole texts; there are fewer rows if they would exceed ``most_bytes``. Rows
+    without a label or text are left out.
     """
     usable = labelled.where(F.col("quality").isin(0, 1) & F.col("text").isNotNull())
     texts, labels = [], []
     for label in (0, 1):
         part = usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
-        for row in part.select(F.substring("text", 1, most_bytes).alias("text")).collect():
-            texts.append(row["text"].encode("utf-8", "replace")[:most_bytes])
+        size = 0
+        for row in part.select("text").toLocalIterator():
+            text = row["text"].encode("utf-8", "replace")
+            size += len(text)
+            if size > most_bytes // 2 and label in labels:
+                break
+            texts.append(text)
             labels.append(label)
     return train(texts, labels)
 

@@ -221,6 +221,14 @@ def test_network_tells_junk_from_prose(spark):
     assert all(0 <= r["score"] <= 1 for r in with_quality(odd, fit_quality(docs.limit(0))).collect())
 
 
+def test_network_learns_from_the_ends_of_long_texts(spark):
+    # Made up: half of the texts turn into symbols after 5,000 good bytes.
+    rows = [(k, f"{prose(k, 900)[:5000]} {prose(500 + k, 150) if k % 2 else '#$& ' * 200}", k % 2) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = with_quality(docs, fit_quality(docs.where("doc_id < 90"))).where("doc_id >= 90").collect()
+    assert all((r["score"] >= 0.5) == (r["quality"] == 1) for r in scored)
+
+
 def test_article_text_and_site_templates(spark):
     page = "<body><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>one<br>two <b>th</b>ree<p>four<div class='comments'>me too</div></article><footer>f</footer>"
     assert main_text(page) == "A & B one two three four"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from emberlake.llm.adaptive_quality import judge_quality
 from emberlake.llm.bpe_text import with_token_ids
 from emberlake.llm.byte_network import fit_quality, with_quality
+from emberlake.llm.byte_words import byte_level_ids, read_ranks, with_spelled_ids
 from emberlake.llm.jaccard_join import near_duplicates
+from emberlake.llm.merkle_manifest import build_manifest, fold, proof_digest, prove, row_digest
 from emberlake.llm.mixing import mix_sources
 from emberlake.llm.page_text import extract_text
 from emberlake.llm.passages import shared_passages
@@ -35,6 +38,12 @@ def word_tokenizer(folder: str | None = None) -> str:
         return f.read()
 
 
+def byte_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """Tokens of the byte-level BPE vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return read_ranks(f.read())
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents to seekable files and read the files back."""
     out = fresh_folder(spark, "tokens")
@@ -48,6 +57,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
 
+def byte_level_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with the byte-level vocabulary, decode them, and digest both."""
+    ranks = byte_ranks()
+    coded = byte_level_ids(_table(spark, folder, "documents"), ranks)
+    spelled = with_spelled_ids(coded, decoded={k: token for token, k in ranks.items()}, decimal={k: b"%d " % k for k in ranks.values()})
+    decimal = F.rtrim(F.col("decimal").cast("string"))
+    return spelled.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def adaptive_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure all documents and judge them by the limits of their language and source."""
     return judge_quality(_table(spark, folder, "documents"))
@@ -82,6 +100,20 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     return top_products(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove all documents against one manifest, and check that it finds out which were changed.
+
+    A third of the documents, by the checksum of their ids, come back in lower case.
+    """
+    docs = _table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    fields = ("doc_id", "source", "lang", "n_chars")
+    manifest = build_manifest(docs.select("doc_id", "lang", row_digest(*fields, "text").alias("leaf"), row_digest(*fields, changed).alias("now")), "lang", "doc_id", "leaf")
+    proven = prove(manifest).join(manifest.trees.select("tree", F.col("digest").alias("subroot")), "tree")
+    proven = proven.select("doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), proof_digest().alias("proof_sha256"), fold("now").alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all pages."""
     found = extract_text(_table(spark, folder, "pages"))

@@ -30,6 +30,8 @@ SEED, WINDOW = 5, 4
 _WIDE = 8
 #: Words that a passage may differ in at one stretch.
 GAP = 40
+#: Places of a seed in a slice of the texts from which it counts as common there.
+COMMON = 16
 #: Chains of a document whose words are looked up together.
 _PACK = 256
 _GAP_COST = 0.05
@@ -93,10 +95,50 @@ def find_seeds(texts: pa.Array, min_words: int) -> Iterator[tuple[int, np.ndarra
 
 
 def _seed_rows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Seeds with their places, and matches of those that are common in a slice of the texts.
+
+    A common seed is matched with its first document right here, so that only this one's rows
+    go on to meet the seed's other holders.
+    """
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for row, text, place, hashes in find_seeds(batch["text"], min_words):
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids[row + text]), pa.array(place.astype(np.int32))], ["seed", "doc_id", "place"])
+            docs = ids[row + text]
+            order = np.lexsort((place, docs, hashes))
+            docs, place, hashes = docs[order], place[order].astype(np.int32), hashes[order]
+            first = _run_starts(hashes)
+            other, other_place = docs[first], place[first]
+            matched = (np.bincount(first, minlength=len(first))[first] >= COMMON) & (other != docs)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(docs), pa.array(place), pa.array(other, mask=~matched), pa.array(other_place, mask=~matched)], ["seed", "doc_id", "place", "other_id", "other_place"])
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    """For each of the sorted keys, where the first one equal to it stands."""
+    starts = np.arange(len(keys))
+    starts[1:][keys[1:] == keys[:-1]] = 0
+    return np.maximum.accumulate(starts)
+
+
+def _match_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match seeds, which come in order of seed, document and place, with their first documents."""
+    names = ["doc_id", "other_id", "place", "other_place"]
+    last = None
+    for batch in batches:
+        done = batch.filter(batch["other_id"].is_valid())
+        if done.num_rows:
+            yield done.select(names)
+        rows = batch.filter(batch["other_id"].is_null())
+        if not rows.num_rows:
+            continue
+        seed, doc, place = (rows[c].to_numpy() for c in ("seed", "doc_id", "place"))
+        first = _run_starts(seed)
+        other, other_place = doc[first], place[first]
+        if last and last[0] == seed[0]:
+            other[first == 0], other_place[first == 0] = last[1:]
+        last = int(seed[-1]), int(other[-1]), int(other_place[-1])
+        found = np.flatnonzero(other != doc)
+        if len(found):
+            yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (doc, other, place, other_place)], names)
 
 
 def chains(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
@@ -158,9 +200,12 @@ def _chain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_rows(batches: Iterable[pa.RecordBatch], around: int) -> Iterator[pa.RecordBatch]:
     """Word hashes of each chain of a text, with ``around`` words more on either side."""
-    names = ["chain", "begin", "words"]
-    found: tuple[list, list, list] = ([], [], [])
+    rows: list[tuple] = []
     size = 0
+
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["chain", "doc_id", "begin", "words"])
+
     for batch in batches:
         for k in range(batch.num_rows):
             text = pa.array([batch["text"][k].as_py()], pa.string())
@@ -168,14 +213,13 @@ def _cut_rows(batches: Iterable[pa.RecordBatch], around: int) -> Iterator[pa.Rec
             for end in batch["ends"][k].as_py():
                 begin = max(0, end["first"] - around)
                 cut = words[begin : end["last"] + SEED + around].tobytes()
-                for column, value in zip(found, (end["chain"], begin, cut), strict=True):
-                    column.append(value)
+                rows.append((end["chain"], batch["doc_id"][k].as_py(), begin, cut))
                 size += len(cut)
                 if size > 8_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.binary())], names)
-                    found, size = ([], [], []), 0
-    if found[0]:
-        yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.binary())], names)
+                    yield packed()
+                    rows, size = [], 0
+    if rows:
+        yield packed()
 
 
 def _common(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -293,39 +337,43 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal_pct: int = 8
     passages, and repeats inside one document are none. Parts of one passage may be found in
     different earlier documents, and then overlap.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stage(docs.mapInArrow(lambda batches: _seed_rows(batches, min_words), "seed long, doc_id long, place int"), "seeds")
-    earliest = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("e"), F.max("doc_id").alias("latest")).where("e.doc_id < latest")
-    matches = found.join(earliest.select("seed", F.col("e.doc_id").alias("other_id"), F.col("e.place").alias("other_place")), "seed").where("doc_id != other_id")
-    matches = matches.select("doc_id", "other_id", "place", "other_place").repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place", "other_place")
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    seeds_ = docs.mapInArrow(lambda batches: _seed_rows(batches, min_words), "seed long, doc_id long, place int, other_id long, other_place int")
+    # Equal seeds meet. What is matched already only passes by.
+    met = seeds_.repartition(F.xxhash64("seed", F.when(F.col("other_id").isNotNull(), F.col("doc_id")))).sortWithinPartitions("seed", "doc_id", "place")
+    matches = met.mapInArrow(_match_rows, "doc_id long, other_id long, place int, other_place int")
+    matches = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place", "other_place")
     fields = "doc_id long, other_id long, first long, last long, other_first long, other_last long"
-    chained = stage(matches.mapInArrow(_chain_rows, fields).withColumn("chain", F.xxhash64("doc_id", "other_id", "first", "other_first", "last", "other_last")), "chains")
-
+    chained = stage(matches.mapInArrow(_chain_rows, fields).withColumn("chain", F.monotonically_increasing_id()), "chains")
+
+    # The words around both sides of each chain. A text is read once for up to about _PACK of its chains.
+    ends = chained.select("doc_id", "chain", "first", "last").union(chained.select("other_id", "chain", "other_first", "other_last"))
+    ends = ends.select("doc_id", F.struct("chain", "first", "last").alias("end"))
+    packs = ends.groupBy("doc_id").agg(F.ceil(F.count("*") / _PACK).alias("packs")).where("packs > 1")
+    dealt = ends.join(bounded_broadcast(stage(packs, "passage-packs")), "doc_id", "left").withColumn("pack", F.pmod(F.col("end.chain"), F.coalesce("packs", F.lit(1))))
+    wanted = dealt.groupBy("doc_id", "pack").agg(F.collect_list("end").alias("ends"))
+    # The lists hold two short rows for each chain, whose number is what bounds them.
+    wanted = F.broadcast(wanted) if 2 * chained.count() <= MAX_BROADCAST_ROWS else wanted
     # From a single seed, a passage may reach this far to either side.
     around = min_words + 2 * SEED
-    few = chained.count() <= MAX_BROADCAST_ROWS
-
-    def words_of(place: str, begin: str, words: str, *columns: str) -> DataFrame:
-        """The words around one side of each chain. A text is read once for up to about _PACK of its chains."""
-        ends = chained.select(F.col(columns[0]).alias("doc_id"), F.struct("chain", F.col(columns[1]).alias("first"), F.col(columns[2]).alias("last")).alias("end"))
-        packs = ends.groupBy("doc_id").agg(F.ceil(F.count("*") / _PACK).alias("packs")).where("packs > 1")
-        dealt = ends.join(bounded_broadcast(packs), "doc_id", "left").withColumn("pack", F.pmod(F.col("end.chain"), F.coalesce("packs", F.lit(1))))
-        wanted = dealt.groupBy("doc_id", "pack").agg(F.collect_list("end").alias("ends"))
-        joined = docs.join(F.broadcast(wanted) if few else wanted, "doc_id")
-        return joined.select("ends", "text").mapInArrow(lambda batches: _cut_rows(batches, around), "chain long, begin long, words binary").toDF(place, begin, words)
+    words = docs.join(wanted, "doc_id").select("doc_id", "ends", "text").mapInArrow(lambda batches: _cut_rows(batches, around), "chain long, doc_id long, begin long, words binary")
 
     def passage_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for low in range(0, batch.num_rows, 200):
-                for doc_id, other_id, p, q, u, v in zip(*(c.to_pylist() for c in batch.slice(low, 200).columns), strict=True):
-                    for i, n, j, equal in find_passages(np.frombuffer(u, np.uint32), np.frombuffer(v, np.uint32), min_words, min_equal_pct):
-                        rows.append((doc_id, p + i, n, other_id, q + j, equal))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc_id", "start", "n_words", "other_id", "other_start", "n_equal"])
-
-    sides = chained.join(words_of("chain", "begin", "words", "doc_id", "first", "last"), "chain").join(words_of("chain", "other_begin", "other_words", "other_id", "other_first", "other_last"), "chain")
-    sides = sides.select("doc_id", "other_id", "begin", "other_begin", "words", "other_words")
+        rows: list[tuple] = []
+
+        def packed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc_id", "start", "n_words", "other_id", "other_start", "n_equal"])
+
+        for _, (ids, begins, cuts) in runs(batches, 1):
+            (other_id, doc_id), (q, p), (v, u) = ids, begins, cuts
+            rows += [(doc_id, p + i, n, other_id, q + j, equal) for i, n, j, equal in find_passages(np.frombuffer(u, np.uint32), np.frombuffer(v, np.uint32), min_words, min_equal_pct)]
+            if len(rows) > 10_000:
+                yield packed()
+                rows = []
+        if rows:
+            yield packed()
+
+    sides = words.repartition("chain").sortWithinPartitions("chain", "doc_id")
     return sides.mapInArrow(passage_rows, "doc_id long, start long, n_words long, other_id long, other_start long, n_equal long").distinct()
 
 

@@ -1,15 +1,16 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every page is parsed into elements. Subtrees outside the article are hashed and counted per
-host and per section of it in Spark, and those on many pages of either are deleted as its
-template. What a page
-marks as its article is content even if other pages have it too, such as a quoted sentence.
+Every page is parsed into elements. Their subtrees are hashed and counted per host in Spark,
+and those on several different pages of it are deleted as its template. Outside the article
+this concerns every element; inside it only boxes that are a small part of it, since a
+sentence or heading that recurs may be a quotation.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -17,9 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
 from emberlake.sources.staging import stage
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+_OPEN = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][a-zA-Z0-9:-]*))")
+#: What ends a tag, or starts a quoted value in it.
+_STOP = re.compile(r""">|=\s*(["'])""")
+_RAW = frozenset("script style noscript template svg iframe textarea title".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -29,81 +34,141 @@ _NOT_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices popup modal nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar footer masthead comment comments disqus respond share sharing social related recommended newsletter subscribe subscription signup login search widget complementary contentinfo".split()
 )
+#: Prefixes of names that tell how a page is laid out, as in "no-sidebar".
+_LAYOUT = ("no-", "has-", "with-", "without-")
+_ARTICLE_NAMES = frozenset(("main", "main-content"))
+#: Elements that may be part of a template inside an article.
+_BOX = frozenset("div section ul ol dl table figure details fieldset".split())
 #: An element that a paragraph's start ends, as its end tag may be left out.
 _ENDED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Element:
-    """A tag with its parts in order (strings and elements); ``mark`` is the hash of its subtree."""
+    """A tag with its parts in order (strings and elements); ``mark`` is the hash of its subtree, ``size`` its characters."""
 
-    __slots__ = ("article", "mark", "parts", "skip", "tag")
+    __slots__ = ("article", "mark", "parts", "size", "skip", "tag")
 
-    def __init__(self, tag: str, names: str = ""):
-        self.tag, self.parts, self.mark = tag, [], 0
-        words = set(re.split(r"[^a-z]+", names.lower())) if names else set()
-        self.skip = tag in _NOT_TEXT or not words.isdisjoint(_NOT_NAMES)
-        self.article = tag in ("article", "main") or "main" in words
+    def __init__(self, tag: str, names: str = "", inside: bool = False):
+        self.tag, self.parts, self.mark, self.size = tag, [], 0, 0
+        names = names.lower().split()
+        self.article = tag in ("article", "main") or not _ARTICLE_NAMES.isdisjoint(names)
+        self.skip = tag in _NOT_TEXT or (tag == "header" and not inside)
+        if names and not self.article and tag not in ("html", "body"):
+            words = {w for n in names if not n.startswith(_LAYOUT) for w in re.split(r"[^a-z]+", n)}
+            self.skip |= not words.isdisjoint(_NOT_NAMES) or ("header" in words and not inside)
 
     def close(self) -> None:
         self.mark = xxhash.xxh64_intdigest(self.tag + "\0" + "\0".join([x if isinstance(x, str) else format(x.mark, "x") for x in self.parts])) >> 1
+        self.size = sum(len(x) if isinstance(x, str) else x.size for x in self.parts)
+
+
+def _tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash, name and attributes of each tag; comments and the like have no name.
+
+    A quote opens a value only after an equals sign, and only if it is closed. Every character is
+    passed a fixed number of times, however broken the tags are.
+    """
+    at, unclosed = 0, set()
+    while found := _OPEN.search(page, at):
+        start, end = found.start(), found.end()
+        if found[1] or found[2]:
+            close = "-->" if found[1] else ">"
+            at = page.find(close, end) + len(close)
+            at = len(page) if at < end else at
+            yield start, at, "", "", ""
+            continue
+        at = end
+        while (stop := _STOP.search(page, at)) and stop[1]:
+            at = stop.end()
+            if stop[1] not in unclosed:
+                close = page.find(stop[1], at)
+                if close < 0:
+                    unclosed.add(stop[1])
+                at = max(at, close + 1)
+        if not stop:
+            return
+        tag, at = found[4].lower(), stop.end()
+        inner = page[end : stop.start()]
+        if tag in _RAW and not found[3]:
+            close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            at, tag = close.end() if close else len(page), ""
+        yield start, at, found[3], tag, inner
 
 
 def parse(page: str) -> Element:
     """The element tree of a page; unclosed and wrongly nested tags are closed where they must end."""
     root = Element("")
     stack, at = [root], 0
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            stack[-1].parts.append(html.unescape(page[at : token.start()]))
-        at = token.end()
-        tag = (token[3] or "").lower()
+    opened: Counter[str] = Counter()
+    articles = 0
+
+    def close() -> str:
+        nonlocal articles
+        done = stack.pop()
+        done.close()
+        opened[done.tag] -= 1
+        articles -= done.article
+        return done.tag
+
+    for start, end, slash, tag, inner in _tags(page):
+        if start > at:
+            stack[-1].parts.append(html.unescape(page[at:start]))
+        at = end
         if not tag:
             continue
-        if token[2]:
-            if any(x.tag == tag for x in stack[1:]):
-                while True:
-                    done = stack.pop()
-                    done.close()
-                    if done.tag == tag:
-                        break
+        if slash:
+            if opened[tag]:
+                while close() != tag:
+                    pass
             continue
         if tag in _VOID:
             if tag not in _INLINE:
                 stack[-1].parts.append(" ")
             continue
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].tag in _ENDED.get(tag, ()):
-                while len(stack) > k:
-                    stack.pop().close()
-            elif stack[k].tag in _INLINE:
-                continue
-            break
-        names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))) if token[4] else ""
-        new = Element(tag, names)
-        if tag == "header" and not any(x.article for x in stack):
-            new.skip = True
+        ended = _ENDED.get(tag, ())
+        if any(opened[t] for t in ended):
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].tag in ended:
+                    while len(stack) > k:
+                        close()
+                elif stack[k].tag in _INLINE:
+                    continue
+                break
+        names = " ".join(filter(None, (x for m in _NAMES.findall(inner) for x in m))) if inner else ""
+        new = Element(tag, names, articles > 0)
         stack[-1].parts.append(new)
-        if not token[4].endswith("/"):
+        if not inner.endswith("/"):
             stack.append(new)
+            opened[tag] += 1
+            articles += new.article
     if at < len(page):
         stack[-1].parts.append(html.unescape(page[at:]))
     while stack:
-        stack.pop().close()
+        close()
     return root
 
 
-def _walk(root: Element) -> Iterator[Element]:
-    """Elements outside articles and outside what is never text."""
-    waiting = [root]
+def template_marks(page: str) -> set[int]:
+    """Marks of the page's elements that its host's template may hold."""
+    found: set[int] = set()
+    waiting = [(parse(page), None)]
     while waiting:
-        for x in waiting.pop().parts:
-            if not isinstance(x, str) and not x.skip and not x.article:
-                yield x
-                waiting.append(x)
+        x, article = waiting.pop()
+        for y in x.parts:
+            if isinstance(y, str) or y.skip:
+                continue
+            within = article or (y if y.article else None)
+            if within is None:
+                if y.tag not in ("html", "body"):
+                    found.add(y.mark)
+            elif y.tag in _BOX and y is not within and 2 * y.size < within.size:
+                found.add(y.mark)
+            waiting.append((y, within))
+    return found
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """Text of the article, or of the whole page less ``template`` if none is marked.
+    """Text of the article, or of the whole page if none is marked, less ``template``.
 
     Blocks are joined by one space, as are the words in them.
     """
@@ -121,7 +186,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
         x = stack.pop()
         if isinstance(x, str):
             out.append(x)
-        elif x.skip or (not articles and x.mark in template):
+        elif x.skip or (x.mark in template and (x.tag in _BOX or not articles)):
             out.append(" ")
         elif x.tag in _INLINE:
             stack.extend(reversed(x.parts))
@@ -134,36 +199,32 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
 
 def _mark_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        places, marks = [], []
-        for host, section, page in zip(*(batch[c].to_pylist() for c in ("host", "section", "html")), strict=True):
-            own = {x.mark for x in _walk(parse(page or "")) if x.tag not in ("html", "body")}
-            for place in (host, section) if section else (host,):
-                marks += [0, *own]
-                places += [place] * (len(own) + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.string()), pa.array(marks, pa.int64())], ["place", "mark"])
+        for low in range(0, batch.num_rows, 500):
+            part = batch.slice(low, 500)
+            own = [list(template_marks(page)) if page else [] for page in part["html"].to_pylist()]
+            row = pa.array([k for k, marks in enumerate(own) for _ in marks], pa.int64())
+            yield pa.RecordBatch.from_arrays([part["host"].take(row), part["page"].take(row), pa.array([m for marks in own for m in marks], pa.int64())], ["host", "page", "mark"])
 
 
-def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
+def extract_text(pages: DataFrame, least_pages: int = 8) -> DataFrame:
     """``pages`` (url, html) with ``text``: the main text of each page, empty if none.
 
-    A subtree is part of a template if it is on ``least_pages`` pages and on ``least_share`` of
-    all pages of a host, or of a section of it: the pages whose paths start with the same
-    folder. So the menu of a section goes however many pages the rest of the host has. Pages without a url form one host. A null page has no text. Other columns stay; one
-    named ``text`` is replaced.
+    A subtree is part of a template if it is on ``least_pages`` different pages of a host,
+    however many pages the host has; copies of a page count as one. Pages without a url form
+    one host. A null page has no text. Other columns stay; one named ``text`` is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages["url"], r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    folder = F.regexp_extract(pages["url"], r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+/+([^/?#]+)/", 1)
-    section = F.when(folder != "", F.concat(host, F.lit("/"), folder))
-    counts = pages.select(host.alias("host"), section.alias("section"), "html").mapInArrow(_mark_rows, "place string, mark long").groupBy("place", "mark").agg(F.count("*").alias("n"))
-    counts = stage(counts, "subtree-counts")
-    totals = counts.where("mark = 0").select(F.col("place").alias("of_place"), F.col("n").alias("pages"))
-    often = counts.where((F.col("mark") != 0) & (F.col("n") >= least_pages)).join(totals, F.col("place") == F.col("of_place")).where(F.col("n") >= least_share * F.col("pages"))
-    templates = stage(often.groupBy("of_place").agg(F.collect_set("mark").alias("template")), "site-templates")
-    of_host, of_section = (templates.select(F.col("of_place").alias(f"of_{x}"), F.col("template").alias(f"{x}_template")) for x in ("host", "section"))
-
-    def read(html_: pa.Array, *templates: pa.Array) -> pa.Array:
-        return pa.array([main_text(h or "", frozenset(t or ()).union(u or ())) for h, t, u in zip(html_.to_pylist(), *(x.to_pylist() for x in templates), strict=True)], pa.string())
-
-    kept = pages.drop("text")
-    joined = kept.join(of_host, host == of_host["of_host"], "left").join(of_section, section == of_section["of_section"], "left")
-    return joined.select(*[kept[c] for c in kept.columns], F.arrow_udf(read, "string")(kept["html"], of_host["host_template"], of_section["section_template"]).alias("text"))
+    page = F.xxhash64(host, pages["html"])
+    marks = pages.select(host.alias("host"), page.alias("page"), "html").mapInArrow(_mark_rows, "host string, page long, mark long").distinct()
+    marks = stage(marks, "subtrees")
+    often = marks.groupBy("host", "mark").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages).select("host", "mark")
+    shared = stage(marks.join(bounded_broadcast(stage(often, "site-templates")), ["host", "mark"]).select("page", "mark"), "template-parts")
+    parts = shared.groupBy(F.col("page").alias("of_page")).agg(F.collect_list("mark").alias("template"))
+    # A list is at most as long as its page, and the marks of all lists are counted.
+    parts = F.broadcast(parts) if shared.count() <= MAX_BROADCAST_ROWS else parts
+
+    def read(html_: pa.Array, template: pa.Array) -> pa.Array:
+        return pa.array([main_text(h or "", frozenset(t or ())) for h, t in zip(html_.to_pylist(), template.to_pylist(), strict=True)], pa.string())
+
+    kept = [pages[c] for c in pages.columns if c != "text"]
+    return pages.join(parts, page == parts["of_page"], "left").select(*kept, F.arrow_udf(read, "string")(pages["html"], parts["template"]).alias("text"))

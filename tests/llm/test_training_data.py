@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -239,6 +240,36 @@ def test_article_text_and_site_templates(spark):
     assert found == {k: prose(k, 20) for k in range(12)} | {50: "", 51: f"Welcome to our site {prose(51, 20)}"}
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<body class="single no-sidebar"><p>Story</p></body>', "Story"),
+        ('<div class="main-header">Top</div><div><p>Story here</p></div>', "Story here"),
+        ("<article><p title=it's>One</p></article>", "One"),
+        ('<p title="x > y">z</p>', "z"),
+        ("1 < 2 <b", "1 < 2 <b"),
+    ],
+)
+def test_names_and_broken_tags(page, text):
+    assert main_text(page) == text
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    for part in ('<p title="', "<p title='x ", "<", "<a ", "<!--", "<p =    ", "<div></p>"):
+        start = time.monotonic()
+        main_text(part * (1_000_000 // len(part)))
+        assert time.monotonic() - start < 10
+
+
+def test_boxes_that_recur_in_articles_are_template_but_quotations_are_not(spark):
+    box, quote = "<div><p>Read our letter</p></div>", "<p>So it goes.</p>"
+    pages = [(f"http://s.org/{k}", f"<article><p>{prose(k, 20)}</p>{box}{quote}</article>") for k in range(9)]
+    pages += [(f"http://t.org/{k}", f"<article><p>{prose(99, 20)}</p>{box}</article>") for k in range(9)]
+    found = {r["url"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert found == {f"http://s.org/{k}": f"{prose(k, 20)} So it goes." for k in range(9)} | {f"http://t.org/{k}": f"{prose(99, 20)} Read our letter" for k in range(9)}
+    assert extract_text(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
 def test_the_menu_of_a_small_section_is_template(spark):
     menu = "<ul><li>Spring</li><li>Autumn</li></ul>"
     pages = [(f"http://big.org/{'seeds' if k < 9 else 'tools'}/{k}", f"<body>{menu if k < 9 else ''}<p>{prose(k, 12)}</p></body>") for k in range(150)]

@@ -28,7 +28,7 @@ RESULT_COLUMNS = ("position", "check_name", "subject", "observed", "passed", "me
 
 @dataclass(frozen=True)
 class Rule:
-    """One declarative check. ``lo``/``hi`` are range bounds or volume factors."""
+    """One declarative check. ``lo``/``hi`` are range bounds or volume factors; ``hi`` of a coverage check is how many sensors may be missing."""
 
     position: int
     kind: str
@@ -153,7 +153,7 @@ def rule_result(rule: Rule) -> Column:
         n, what, limit = F.col("row_count"), "rows", F.floor(_volume_expected() * F.lit(rule.hi if rule.hi is not None else 1.2)).cast("long")
         ok, bound = n <= limit, "at most"
     elif rule.kind == "coverage":
-        n, what, limit = F.col("sensor_count"), "distinct values", F.col("expected_sensor_count")
+        n, what, limit = F.col("sensor_count"), "distinct values", F.col("expected_sensor_count") - F.lit(int(rule.hi or 0))
         ok, bound = n >= limit, "at least"
     elif rule.kind in ("required", "range", "unique"):
         text = rule.violation or _violation_text(rule.subject, rule.lo, rule.hi)

@@ -102,16 +102,15 @@ def refine_documents(
 
     ``keep`` names item columns to return before those of Silver, such as ``envelope_id``.
 
-    Reading times are parsed on the items before the join and their UTC day
-    becomes a second join key, so the day filter runs inside the (broadcast)
-    hash join and every time is parsed exactly once.
+    Items of other documents go first, so nothing of theirs is parsed. Then reading
+    times are parsed and their UTC day becomes a second join key, so the day filter
+    runs inside the (broadcast) hash join and every time is parsed exactly once.
     """
     docs = docs.where(F.col("logical_date").isNotNull()).select(
         F.col("envelope_id").alias("doc_id"), "network_id", "logical_date"
     )
     small = bounded_broadcast(docs)
-    if strict:  # text of documents that are not chosen must not fail the job
-        items = items.join(small, items["envelope_id"] == small["doc_id"], "left_semi")
+    items = items.join(small, items["envelope_id"] == small["doc_id"], "left_semi")
     parsed = items.withColumn("timestamp", iso_instant("timestamp", strict=strict)).withColumn("reading_day", utc_date("timestamp"))
     # Null-safe keys keep the optimizer from copying the parse into an inferred
     # not-null filter on the scan; documents never have a NULL day here.

@@ -10,6 +10,7 @@ new request for the same days runs them again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,12 +45,20 @@ def _read_ledger(spark, path: str) -> DataFrame:
     return read_days_or_empty(spark, path, LEDGER_SCHEMA)
 
 
+def _note_finished(asked: DataFrame, path: str, outcome: DataFrame) -> None:
+    """Add the outcome of the days asked for to the ledger."""
+    rows = asked.join(outcome, ["network_id", "logical_date"])
+    write_days(rows.select(*[f.name for f in LEDGER_SCHEMA.fields]), path, prefix=("run_id",))
+
+
 def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = None, strict: bool = False, days_per_step: int = 31) -> DataFrame:
     """Run every backfill request's days; one status row per (run_id, logical_date).
 
     ``status`` is ``published`` when the day passed, else ``empty`` when it had
     no Silver rows, else ``blocked``. The range runs in steps of ``days_per_step``
-    dates, and each step's days are noted as finished before the next begins.
+    dates. Its days are noted as soon as their Gold stands, so a run that is stopped
+    later, or that strict mode ends, does not publish them again; a step of one date
+    loses the least work.
     """
     spark = tables.networks.sparkSession
     ledger_path = join_path(root, "backfill_ledger")
@@ -64,8 +73,7 @@ def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = N
         part = todo.where(F.col("logical_date").between(F.lit(first), F.lit(until)))
         days = part.select(*keys).distinct().join(settings, "network_id")
         if days.limit(1).count():
-            outcome = publish_days(tables, root, days, strict=strict)
-            write_days(part.join(outcome, keys).select(*[f.name for f in LEDGER_SCHEMA.fields]), ledger_path, prefix=("run_id",))
+            publish_days(tables, root, days, strict=strict, finished=partial(_note_finished, part, ledger_path))
         first = until + dt.timedelta(days=1)
     done = _read_ledger(spark, ledger_path).drop("network_id")
     return asked.join(done, ["run_id", "logical_date"], "left").select(

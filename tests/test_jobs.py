@@ -1,13 +1,17 @@
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 
+from emberlake.operators import quality as q
+from emberlake.operators.calendar import network_days
 from emberlake.operators.quality import QualityGateError
+from emberlake.plans import backfill
 from emberlake.plans.backfill import backfill_range
 from emberlake.functions import utc_date
 from emberlake.plans.extract import extract_to_bronze
-from emberlake.plans.publish import LakePaths, gated_publish, publish_landed, read_mart, read_silver
+from emberlake.plans.publish import LakePaths, gated_publish, publish_landed, read_mart, read_silver, rebuild_gold
 from emberlake.sources.bulk_api import fetch_windows
 from emberlake.operators.rollup import zone_risk_daily
 from pyspark.sql import functions as F
@@ -84,6 +88,52 @@ def test_backfill_matches_single_days_and_resumes(spark, scratch):
     assert again == got
 
 
+def test_a_stopped_backfill_publishes_no_finished_day_again(spark, scratch, monkeypatch):
+    t = _lake(spark, [(10, 1, "backfill", "2026-07-01", "2026-07-03", None, dt.datetime(2026, 7, 5, tzinfo=UTC))])
+    publish, ran = backfill.publish_days, []
+
+    def counted(tables, root, days, **more):
+        dates = [r["logical_date"] for r in days.collect()]
+        if dates == [D3] and D3 not in ran:
+            ran.append(D3)
+            raise KeyboardInterrupt
+        ran.extend(dates)
+        return publish(tables, root, days, **more)
+
+    monkeypatch.setattr(backfill, "publish_days", counted)
+    with pytest.raises(KeyboardInterrupt):
+        backfill_range(t, scratch, days_per_step=1)
+    assert {r["logical_date"]: r["status"] for r in backfill_range(t, scratch, days_per_step=1).collect()} == {D1: "published", D2: "blocked", D3: "published"}
+    assert ran == [D1, D2, D3, D3]
+
+
+def test_days_of_a_strict_backfill_that_failed_are_noted(spark, scratch, monkeypatch):
+    t = _lake(spark, [(10, 1, "backfill", "2026-07-01", "2026-07-03", None, dt.datetime(2026, 7, 5, tzinfo=UTC))])
+    with pytest.raises(QualityGateError):
+        backfill_range(t, scratch, strict=True)
+    monkeypatch.setattr(backfill, "publish_days", lambda *_, **__: pytest.fail("published again"))
+    assert {r["logical_date"]: r["status"] for r in backfill_range(t, scratch, strict=True).collect()} == {D1: "published", D2: "blocked", D3: "published"}
+
+
+def test_gold_is_rebuilt_from_stored_silver_by_other_rules(spark, scratch):
+    t = _lake(spark)
+    gated_publish(t, scratch).count()
+    days = network_days(t.networks, D1, D3)
+    rules = q.rules_from_table(t.quality_rules)
+    outcome = lambda found: {r["logical_date"].day: (r["silver_rows"], r["passed_before"], r["passed"], r["status"]) for r in found.collect()}
+    assert outcome(rebuild_gold(scratch, days, rules)) == {1: (4, True, True, "rebuilt"), 2: (4, False, False, "blocked"), 3: (4, True, True, "rebuilt")}
+    assert _mart_dates(spark, scratch) == [D1, D3]
+    # Without the range checks, the bad day passes; with a range that nothing meets, all fail and keep their Gold.
+    loose = [r for r in rules if r.kind != "range"]
+    assert outcome(rebuild_gold(scratch, days, loose)) == {1: (4, True, True, "rebuilt"), 2: (4, False, True, "rebuilt"), 3: (4, True, True, "rebuilt")}
+    assert _mart_dates(spark, scratch) == [D1, D2, D3]
+    tight = [replace(r, lo=900.0, hi=901.0, violation=None) if r.kind == "range" else r for r in rules]
+    assert {r["status"] for r in rebuild_gold(scratch, days, tight).collect()} == {"kept"}
+    with pytest.raises(QualityGateError, match="2026-07-01"):
+        rebuild_gold(scratch, days, tight, strict=True)
+    assert _mart_dates(spark, scratch) == [D1, D2, D3]
+
+
 def test_strict_publish_fails_on_junk_text(spark, scratch):
     # A junk temperature text, made up for the test.
     bad = lake(spark, [envelope(1, 1, D1)], [item(1, "SNS-000", "2026-07-01T08:00:00Z", temp="ERR")], networks=[(1, "net-a", "Net A", 2, 43200)])

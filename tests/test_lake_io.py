@@ -38,12 +38,24 @@ def test_rewrite_replaces_listed_days_only_and_clears_empty(spark, scratch):
     rows = [reading(s, dt.datetime(2026, 7, d.day, 8), logical_date=d) for d in (D1, D2, D3) for s in ("A", "B")]
     write_days(silver_rows(spark, rows), root, prefix=("network_id",))
     for _ in range(2):
-        cleared = write_days(silver_rows(spark, [reading("C")]), root, prefix=("network_id",), days=_days(spark, D1, D2))
-    assert cleared == [(1, D2)]
+        write_days(silver_rows(spark, [reading("C")]), root, prefix=("network_id",), days=_days(spark, D1, D2))
     assert _counts(spark, root) == {D1: 1, D3: 2}
     assert sorted(os.listdir(os.path.join(root, "network_id=1", "year=2026", "month=07"))) == ["day=01", "day=02", "day=03"]
 
 
+def test_clearing_many_days_takes_as_many_jobs_as_clearing_one(spark, scratch):
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    many = [D1 + dt.timedelta(days=k) for k in range(20)]
+    for n, listed in enumerate((many[:1], many)):
+        root = os.path.join(scratch, f"silver-{n}")
+        write_days(silver_rows(spark, [reading("A", dt.datetime(2026, 7, d.day, 8), logical_date=d) for d in listed]), root, prefix=("network_id",))
+        spark.sparkContext.setJobGroup(f"clear-{n}", "clear")
+        write_days(silver_rows(spark, []), root, prefix=("network_id",), days=_days(spark, *listed))
+        jobs.append(len(tracker.getJobIdsForGroup(f"clear-{n}")))
+        assert read_days(spark, root, spec.SILVER_SCHEMA).count() == 0
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_read_days_prunes_partitions(spark, scratch):
     root = os.path.join(scratch, "silver")
     rows = [reading("A", dt.datetime(2026, 7, d.day, 8), logical_date=d) for d in (D1, D2, D3)]

@@ -2,9 +2,10 @@
 
 Texts are split into words, which are exploded with their places, a block of texts at a
 time: a word that a block repeats leaves it once, and the texts of the block keep only the
-places of their words in its list. The distinct words of all blocks are encoded, their ids
-are joined back to the blocks, and every text is put together again by place. A frequent
-word thus costs one row for each block and not one for each time it is written.
+places of their words in its list. Words of all blocks
+are dealt by hash, so that equal ones meet and are encoded once. Their ids go back to the
+blocks, where every text is put together again by place. A frequent word is thus sent once
+for each block and not each time it is written.
 
 Decoding joins ids with the table of the tokens' bytes.
 """
@@ -12,23 +13,27 @@ Decoding joins ids with the table of the tokens' bytes.
 from __future__ import annotations
 
 import base64
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.sources.staging import stage
-
 #: The published split pattern of the vocabulary: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block, unless one text alone is longer.
 BLOCK = 1 << 24
+#: Shares of all words for each shuffle partition; a share is encoded in one place.
+SHARES = 4
+#: Words of a share that are remembered; those after them start anew.
+MEMORY = 1_000_000
 #: Characters split at once.
 _SLICE = 1 << 20
 #: Between two words whatever stands around them.
@@ -88,44 +93,97 @@ def word_splitter(patterns: tuple[str, str, str]) -> Callable[[str], Iterator[li
     return split
 
 
-def _block_rows(batches: Iterable[pa.RecordBatch], patterns: tuple[str, str, str], chars: int) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: a text with the places of its words in its block's list, and a word with its place."""
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compressed columns of unsigned 32-bit integers; bytes of equal weight lie together."""
+    parts = [np.array([len(columns), *map(len, columns)], "<u4").tobytes()]
+    parts += [np.ascontiguousarray(c.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for c in columns]
+    return zstandard.compress(b"".join(parts), 3)
+
+
+def _unpack(data: bytes) -> list[np.ndarray]:
+    data = np.frombuffer(zstandard.decompress(data), np.uint8)
+    n = int(data[:4].view("<u4")[0])
+    at, columns = 4 * (n + 1), []
+    for size in data[4:at].view("<u4").tolist():
+        columns.append(np.ascontiguousarray(data[at : at + 4 * size].reshape(4, -1).T).view("<u4").ravel())
+        at += 4 * size
+    return columns
+
+
+def _block_rows(batches: Iterable[pa.RecordBatch], patterns: tuple[str, str, str], chars: int, dealt: int) -> Iterator[pa.RecordBatch]:
+    """Rows of two kinds: texts with the places of their words in their block's list, and a share of that list."""
     from pyspark import TaskContext
 
-    block = TaskContext.get().partitionId() << 32
     split = word_splitter(patterns)
+    block = TaskContext.get().partitionId() << 32
     places: defaultdict[str, int] = defaultdict(count().__next__)
-    size = 0
-
-    def listed() -> Iterator[pa.RecordBatch]:
-        words = list(places)
-        for low in range(0, len(words), 50_000):
-            part = words[low : low + 50_000]
-            n = len(part)
-            yield pa.RecordBatch.from_arrays([pa.array([block] * n), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(range(low, low + n), pa.int32()), pa.array(part, pa.string())], names)
-
-    names = ["block", "doc_id", "places", "place", "word"]
+    size = waiting = 0
+    ids: list[int | None] = []
+    found: list[np.ndarray] = []
+
+    def texts() -> pa.RecordBatch:
+        data = _pack(np.array([len(f) for f in found]), np.concatenate(found))
+        return pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.int32()), pa.array([ids], pa.list_(pa.int64())), pa.array([data]), pa.nulls(1, pa.binary())], names)
+
+    def words() -> Iterator[pa.RecordBatch]:
+        every = list(places)
+        shares = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) % dealt for w in every), np.int64, len(every))
+        order = np.argsort(shares, kind="stable")
+        ends = np.cumsum(np.bincount(shares, minlength=dealt))
+        rows = []
+        for share, (low, high) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)):
+            if low < high:
+                own = order[low:high]
+                part = [every[k] for k in own.tolist()]
+                rows.append((share, _pack(own, np.array(list(map(len, part)))), zstandard.compress("".join(part).encode("utf-8", "replace"))))
+        if rows:
+            share, data, spelled = zip(*rows, strict=True)
+            n = len(rows)
+            yield pa.RecordBatch.from_arrays([pa.array([block] * n), pa.array(share, pa.int32()), pa.nulls(n, pa.list_(pa.int64())), pa.array(data), pa.array(spelled)], names)
+
+    names = ["block", "share", "doc_ids", "data", "words"]
+    for batch in batches:
+        for doc_id, text in zip(*batch.columns, strict=True):
+            text = text.as_py() or ""
+            if ids and (waiting > _SLICE or size + len(text) > chars):
+                yield texts()
+                waiting, ids, found = 0, [], []
+            if size and size + len(text) > chars:
+                yield from words()
+                places = defaultdict(count().__next__)
+                block, size = block + 1, 0
+            ids.append(doc_id.as_py())
+            found.append(np.concatenate([np.fromiter(map(places.__getitem__, part), np.uint32, len(part)) for part in split(text)]))
+            waiting, size = waiting + len(text), size + len(text)
+    if ids:
+        yield texts()
+        yield from words()
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Ids in place of words, whose shares come in order; rows of texts pass through."""
+    encode = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    known: dict[str, list[int]] = {}
+    now = None
     for batch in batches:
-        for low in range(0, batch.num_rows, 500):
-            ids, texts = (c.slice(low, 500) for c in batch.columns)
-            at: list[int] = []
-            found: list[bytes] = []
-
-            def rows(ids: list, found: list, at: list) -> pa.RecordBatch:
-                n = len(found)
-                return pa.RecordBatch.from_arrays([pa.array(at), pa.array(ids, pa.int64()), pa.array(found, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.string())], names)
-
-            for text in texts:
-                text = text.as_py() or ""
-                if size and size + len(text) > chars:
-                    yield from listed()
-                    places = defaultdict(count().__next__)
-                    block, size = block + 1, 0
-                found.append(b"".join([np.fromiter(map(places.__getitem__, words), "<u4", len(words)).tobytes() for words in split(text)]))
-                at.append(block)
-                size += len(text)
-            yield rows(ids.to_pylist(), found, at)
-    yield from listed()
+        data = batch["data"].to_pylist()
+        for k, (share, words) in enumerate(zip(batch["share"].to_pylist(), batch["words"].to_pylist(), strict=True)):
+            if share is None:
+                continue
+            if share != now or len(known) > MEMORY:
+                known, now = {}, share
+            places, sizes = _unpack(data[k])
+            ends = np.cumsum(sizes).tolist()
+            text = zstandard.decompress(words).decode()
+            found = []
+            for low, high in zip([0, *ends[:-1]], ends, strict=True):
+                word = text[low:high]
+                ids = known.get(word)
+                if ids is None:
+                    ids = known[word] = encode(word)
+                found.append(ids)
+            data[k] = _pack(places, np.array(list(map(len, found))), np.fromiter(chain.from_iterable(found), np.uint32))
+        yield pa.RecordBatch.from_arrays([batch["block"], batch["doc_ids"], pa.array(data, pa.binary())], ["block", "doc_ids", "data"])
 
 
 def _slices(values: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -140,11 +198,20 @@ def _bounds(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(rows), "<u4"), np.cumsum([0, *(len(r) // 4 for r in rows)])
 
 
-def _put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-    order = np.argsort(words["place"].to_numpy())
-    ids = words["ids"].combine_chunks().take(pa.array(order))
-    places, bounds = _bounds(texts["places"])
-    return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "ids": _slices(ids.take(pa.array(places)), bounds)})
+def _put_together(rows: pa.Table) -> pa.Table:
+    """The ids of all texts of a block, word by word."""
+    of_words = [_unpack(d) for d in rows.filter(rows["doc_ids"].is_null())["data"].to_pylist()]
+    places, sizes, ids = (np.concatenate(c) for c in zip(*of_words, strict=True)) if of_words else [np.zeros(0, np.uint32)] * 3
+    at = np.zeros(len(places) + 1, np.int32)
+    np.cumsum(4 * sizes, out=at[1:])
+    words = pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(at), pa.py_buffer(ids.tobytes())]).take(pa.array(np.argsort(places)))
+    texts = rows.filter(rows["doc_ids"].is_valid())
+    out = []
+    for data in texts["data"].to_pylist():
+        sizes, places = _unpack(data)
+        out.append(_slices(words.take(pa.array(places)), np.cumsum([0, *sizes.tolist()])))
+    pa.default_memory_pool().release_unused()
+    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": pa.chunked_array(out, pa.binary())})
 
 
 def byte_level_ids(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = BLOCK) -> DataFrame:
@@ -156,20 +223,13 @@ def byte_level_ids(docs: DataFrame, ranks: dict[bytes, int], block_chars: int =
     """
     patterns = split_patterns()
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    made: list[tiktoken.Encoding] = []
-
-    def encode(words: pa.Array) -> pa.Array:
-        if not made:
-            made.append(tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=shared.value, special_tokens={}))
-        return pa.array([np.array(made[0].encode_ordinary(w), "<u4").tobytes() for w in words.to_pylist()], pa.binary())
-
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stage(docs.mapInArrow(lambda batches: _block_rows(batches, patterns, block_chars), "block long, doc_id long, places binary, place int, word string"), "text-words")
-    words = rows.where("word IS NOT NULL").select("block", "place", "word")
-    coded = words.select("word").distinct().select("word", F.arrow_udf(encode, "binary")("word").alias("ids"))
-    back = words.join(coded, "word").select("block", "place", "ids")
-    texts = rows.where("places IS NOT NULL").select(F.col("block").alias("of_block"), "doc_id", "places")
-    return texts.groupBy("of_block").cogroup(back.groupBy("block")).applyInArrow(_put_together, "doc_id long, ids binary")
+    dealt = SHARES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.mapInArrow(lambda batches: _block_rows(batches, patterns, block_chars, dealt), "block long, share int, doc_ids array<long>, data binary, words binary")
+    # Words meet their equals; texts only pass by.
+    met = rows.repartition(F.xxhash64("share", F.when(F.col("share").isNull(), F.xxhash64("block", "doc_ids")))).sortWithinPartitions("share")
+    coded = met.mapInArrow(lambda batches: _encoded(batches, shared.value), "block long, doc_ids array<long>, data binary")
+    return coded.groupBy("block").applyInArrow(_put_together, "doc_id long, ids binary")
 
 
 def with_spelled_ids(coded: DataFrame, **tables: dict[int, bytes]) -> DataFrame:
@@ -184,14 +244,17 @@ def with_spelled_ids(coded: DataFrame, **tables: dict[int, bytes]) -> DataFrame:
     def spell(ids: pa.Array) -> pa.Array:
         if not made:
             made.update({name: pa.array(table, pa.binary()) for name, table in shared.value.items()})
-        columns = []
-        numbers, bounds = _bounds(ids.fill_null(b""))
-        for table in made.values():
-            values = table.take(pa.array(numbers))
-            if values.null_count:
+        parts = []
+        for low in range(0, max(1, len(ids)), 500):
+            part = ids.slice(low, 500)
+            numbers, bounds = _bounds(part.fill_null(b""))
+            columns = [table.take(pa.array(numbers)) for table in made.values()]
+            if any(c.null_count for c in columns):
                 raise ValueError("an id is not in the table")
-            columns.append(_slices(values, bounds))
-        return pa.StructArray.from_arrays(columns, list(made), mask=ids.is_null())
+            parts.append(pa.StructArray.from_arrays([_slices(c, bounds) for c in columns], list(made), mask=part.is_null()))
+        found = pa.concat_arrays(parts)
+        pa.default_memory_pool().release_unused()
+        return found
 
     fields = ", ".join(f"`{name}`: binary" for name in tables)
     spelled = coded.withColumn("spelled_", F.arrow_udf(spell, f"struct<{fields}>")("ids"))

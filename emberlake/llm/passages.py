@@ -2,7 +2,8 @@
 
 Seeds are sequences of SEED words, chosen as the smallest hash of any WINDOW in a row, so
 that equal passages give equal seeds. Every seed is matched with the earliest document that
-holds it, which is one match for each place and not one for each pair. Two seeds half a
+holds it, which is one match for each place and not one for each pair. Where many texts of a
+slice hold a seed, they are matched with the first of them, and only that one goes on. Two seeds half a
 passage apart are matched as one too: the earliest document with both is found even if others
 before it hold either half. The matches of two
 documents are chained in order with costs for gaps. The words around each chain, even of a
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.shingles import mix, seeds, text_slices, word_hashes
 from emberlake.llm.sorted_runs import runs
-from emberlake.operators.sizing import MAX_BROADCAST_ROWS, bounded_broadcast
+from emberlake.operators.sizing import bounded_broadcast
 from emberlake.sources.staging import stage
 
 #: Short and dense, so that some seed is left whole where every fifth word is changed.
@@ -352,8 +353,6 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal_pct: int = 8
     packs = ends.groupBy("doc_id").agg(F.ceil(F.count("*") / _PACK).alias("packs")).where("packs > 1")
     dealt = ends.join(bounded_broadcast(stage(packs, "passage-packs")), "doc_id", "left").withColumn("pack", F.pmod(F.col("end.chain"), F.coalesce("packs", F.lit(1))))
     wanted = dealt.groupBy("doc_id", "pack").agg(F.collect_list("end").alias("ends"))
-    # The lists hold two short rows for each chain, whose number is what bounds them.
-    wanted = F.broadcast(wanted) if 2 * chained.count() <= MAX_BROADCAST_ROWS else wanted
     # From a single seed, a passage may reach this far to either side.
     around = min_words + 2 * SEED
     words = docs.join(wanted, "doc_id").select("doc_id", "ends", "text").mapInArrow(lambda batches: _cut_rows(batches, around), "chain long, doc_id long, begin long, words binary")

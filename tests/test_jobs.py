@@ -204,6 +204,11 @@ def test_extracted_documents_reach_gold(spark, scratch):
     assert read_silver(spark, root).select("logical_date").distinct().count() == 1
 
 
+def test_an_extract_without_requests_lands_nothing(spark, scratch):
+    found = extract_to_bronze(lake(spark, [], []), lambda windows: fetch_windows(windows, indented_response), os.path.join(scratch, "bronze"))
+    assert found.count() == 0
+
+
 def test_days_before_1970_round_down(spark):
     day = spark.sql("SELECT TIMESTAMP '1969-12-31 12:00:00' AS t").select(utc_date("t")).first()[0]
     assert day == dt.date(1969, 12, 31)

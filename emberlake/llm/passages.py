@@ -3,10 +3,11 @@
 Seeds are sequences of SEED words, chosen as the smallest hash of any WINDOW in a row, so
 that equal passages give equal seeds. Every seed is matched with the earliest document that
 holds it, which is one match for each place and not one for each pair. Where many texts of a
-slice hold a seed, they are matched with the first of them, and only that one goes on. Two seeds half a
-passage apart are matched as one too: the earliest document with both is found even if others
-before it hold either half. The matches of two
-documents are chained in order with costs for gaps. The words around each chain, even of a
+slice hold a seed, they are matched with the first of them, and only that one goes on.
+
+Two seeds half a passage apart are matched as one too: the earliest document with both is
+found even if others before it hold either half. The matches of two documents are chained in
+order with costs for gaps. The words around each chain, even of a
 single seed, are aligned one by one, so that passages with changed words are found whole.
 """
 

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.llm.shared_files import storage
+from emberlake.llm.shared_files import full_uri, storage
 from emberlake.llm.word_ids import WordTokenizer, library_words
 from emberlake.sources.staging import stage
 
@@ -96,6 +96,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     file, with ``tokens_before``: the ids in all files before it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
+    folder = full_uri(docs.sparkSession, folder)
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +138,7 @@ def read_token_files(listed: DataFrame, folder: str, low: int | None = None, hig
         listed = listed.where(F.col("last_doc") >= low)
     if high is not None:
         listed = listed.where(F.col("first_doc") <= high)
+    folder = full_uri(listed.sparkSession, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = storage(folder)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.llm.shared_files import storage
+from emberlake.llm.shared_files import full_uri, storage
 from emberlake.operators.sizing import bounded_broadcast
 from emberlake.sources.staging import stage
 
@@ -106,7 +106,9 @@ def convert_arc(files: DataFrame, folder: str, key: Column, least: int = 100) ->
     ``key`` is a distinct whole number for each record, from the columns of ``read_arc``. Of
     records with equal payloads of at least ``least`` bytes, the one with the smallest key is
     the response. Every record is compressed by itself, as readers of archives expect.
+    A null or empty file has no records; without records, nothing is written.
     """
+    folder = full_uri(files.sparkSession, folder)
     records = read_arc(files).withColumn("key", key.cast("long")).withColumn("digest", F.sha2("payload", 256))
     known = stage(records.where(F.length("payload") >= least).select("digest", "key"), "payload-digests")
     copies = stage(known.groupBy("digest").agg(F.min("key").alias("first_key"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
@@ -147,6 +149,7 @@ def read_warc(written: DataFrame, folder: str) -> DataFrame:
 
     For responses, length and digest are taken from the payload and must agree with the header.
     """
+    folder = full_uri(written.sparkSession, folder)
     fields = "key long, record_id string, record_type string, refers_to_id string, url string, date string, payload_bytes long, payload_digest string"
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

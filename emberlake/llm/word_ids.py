@@ -2,16 +2,18 @@
 
 A BPE tokenizer with word ends never merges across white space, so the ids of a text
 are the ids of its white-space separated chunks in order. Natural text repeats its
-chunks, so each task encodes a chunk once and joins remembered ids.
+chunks, so each task encodes a chunk once and joins remembered ids. Chunks beyond ASCII
+are normalized and split by the ``tokenizers`` library itself, since other libraries know
+other versions of Unicode.
 """
 
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Callable, Iterable
 
 import regex
+from tokenizers import Tokenizer
 
 #: The characters that the normalizer of the tokenizer treats as white space. str.split()
 #: also splits at the four separators \x1c to \x1f, which the tokenizer encodes.
@@ -40,6 +42,8 @@ class WordTokenizer:
         if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
             raise ValueError("the tokenizer must normalize by NFC and lower case and split by one pattern into byte-level words")
         self._words = regex.compile(splits[0]["pattern"]["Regex"]).findall
+        library = Tokenizer.from_str(definition)
+        self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self._special = special
         self._cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split if special else lambda s: [s]
@@ -51,15 +55,12 @@ class WordTokenizer:
     def _chunk(self, chunk: str) -> bytes:
         if "<" in chunk and (parts := self._cut(chunk))[1:]:
             return b"".join([self._special.get(p) or self._chunk(p) for p in parts if p])
-        if chunk.isascii():
-            words = self._words(chunk.lower())
-            if chunk.isprintable():
-                return b"".join(map(self._encode_word, words))
-        else:
-            # Lower case is taken character by character, so a final sigma stays a plain one.
-            words = self._words(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
-        symbols = self._bytes
-        return b"".join([self._encode_word("".join([symbols[b] for b in w.encode("utf-8", "replace")])) for w in words])
+        if not chunk.isascii():
+            return b"".join([self._encode_word(w) for w, _ in self._split(self._normalize(chunk))])
+        words = self._words(chunk.lower())
+        if not chunk.isprintable():
+            words = ["".join([self._bytes[b] for b in w.encode()]) for w in words]
+        return b"".join(map(self._encode_word, words))
 
     def encode(self, text: str) -> bytes:
         """Ids of one whole text as little-endian unsigned 32-bit integers."""
@@ -88,8 +89,6 @@ class WordTokenizer:
 
 def library_words(definition: str) -> Callable[[str], bytes]:
     """A word encoder that asks the BPE model of the ``tokenizers`` library."""
-    from tokenizers import Tokenizer
-
     tokenize = Tokenizer.from_str(definition).model.tokenize
 
     def encode(word: str) -> bytes:

@@ -26,6 +26,7 @@ from emberlake.llm.passages import chains, cut_words, shared_passages, without_p
 from emberlake.llm.token_files import read_token_files, write_token_files
 from emberlake.llm.vector_search import top_products
 from emberlake.llm.web_archives import arc_records, convert_arc, read_warc
+from emberlake.llm.word_ids import WordTokenizer, library_words
 from emberlake.session import fresh_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -180,6 +181,19 @@ def test_ids_equal_the_library_and_files_give_them_back(spark, docs, texts):
     assert read_token_files(write_token_files(docs.limit(0), out, definition, 1), out).count() == 0
 
 
+def test_every_character_is_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    definition = queries.word_tokenizer()
+    library = Tokenizer.from_str(definition)
+    every = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}B {c}" for c in every[k : k + 500]) for k in range(0, len(every), 500)]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    for encode_word in (library_words(definition), compile_merges(definition).word_bytes):
+        found = WordTokenizer(definition, encode_word).encode_all(texts)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 def test_automaton_reads_each_word_as_the_merges_do():
     from tokenizers import Tokenizer
 

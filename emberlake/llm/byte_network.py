@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm.shingles import text_slices
+from emberlake.sources.staging import stage
 
 FILTERS, WIDTH, STRIDE = 16, 6, 2
 #: Places in a chunk; each chunk overlaps half of the next.
 CHUNK = 256
 _LAGS, _SAME = range(2, 25), 6
+#: Half chunks that are scored at once, and the bytes before a place that its flag depends on.
+_PIECE, _BEFORE = 4096, _LAGS[-1] + _SAME - 1
 
 
 def symbols(data: np.ndarray) -> np.ndarray:
@@ -67,8 +70,14 @@ class ByteNetwork:
         return np.concatenate([chunks.max(0), chunks.mean(0), [1.0]])
 
     def score(self, data: np.ndarray) -> float:
-        """Probability of label 1 for the bytes of one whole text."""
-        return _probability(self.features(self.heard(symbols(data)).max(1)) @ self.out)
+        """Probability of label 1 for the bytes of one whole text, read piece by piece."""
+        step = _PIECE * STRIDE * (CHUNK // 2)
+        halves = []
+        for at in range(0, max(1, len(data) - WIDTH + 1), step):
+            before = min(at, _BEFORE)
+            coded = symbols(data[at - before : at + step + WIDTH - STRIDE])[before:]
+            halves.append(self.heard(coded).max(1))
+        return _probability(self.features(np.concatenate(halves)) @ self.out)
 
 
 def _probability(x: float) -> float:
@@ -119,26 +128,28 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 12, rate: float =
     return ByteNetwork(weights[0].astype(np.float32), weights[1].astype(np.float32), weights[2])
 
 
-def fit_quality(labelled: DataFrame, rows: int = 2000, most_bytes: int = 100_000_000) -> ByteNetwork:
-    """Train on ``labelled`` (doc_id, text, quality).
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 2000, most_bytes: int = 100_000_000) -> ByteNetwork:
+    """Train on texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
 
-    A sample of at most ``rows`` rows, half of each label if there are enough, goes to the
-    driver with whole texts; there are fewer rows if they would exceed ``most_bytes``. Rows
-    without a label or text are left out.
+    At most ``rows`` labels, half of each kind, are chosen by the hash of their doc_id, and
+    only their whole texts are fetched. Each kind stops at ``rows // 2`` texts, even if
+    doc_ids repeat, and before it exceeds half of ``most_bytes``. Chosen labels whose text is
+    null are left out.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1) & F.col("text").isNotNull())
-    texts, labels = [], []
-    for label in (0, 1):
-        part = usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
-        size = 0
-        for row in part.select("text").toLocalIterator():
-            text = row["text"].encode("utf-8", "replace")
-            size += len(text)
-            if size > most_bytes // 2 and label in labels:
-                break
-            texts.append(text)
-            labels.append(label)
-    return train(texts, labels)
+    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = [row for label in (0, 1) for row in usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2).collect()]
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, usable.schema))
+    found = stage(docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(wanted, "doc_id"), "labelled-texts")
+    taken: tuple[list, list] = ([], [])
+    size = [0, 0]
+    for row in found.toLocalIterator():
+        text, label = row["text"].encode("utf-8", "replace"), row["quality"]
+        if len(taken[label]) < rows // 2 and (not taken[label] or size[label] + len(text) <= most_bytes // 2):
+            size[label] += len(text)
+            taken[label].append((row["doc_id"], text))
+    # The order of the files must not matter.
+    bad, good = ([text for _, text in sorted(part)] for part in taken)
+    return train(bad + good, [0] * len(bad) + [1] * len(good))
 
 
 def with_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:

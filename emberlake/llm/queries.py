@@ -19,7 +19,6 @@ from emberlake.llm.page_text import extract_text
 from emberlake.llm.passages import shared_passages
 from emberlake.llm.token_files import read_token_files, write_token_files
 from emberlake.llm.vector_search import top_products
-from emberlake.operators.sizing import bounded_broadcast
 from emberlake.session import fresh_folder
 
 #: Closes each document in token files.
@@ -125,6 +124,6 @@ def byte_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    network = fit_quality(docs.join(bounded_broadcast(labels), "doc_id"))
+    network = fit_quality(docs, labels)
     scored = with_quality(docs, network)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

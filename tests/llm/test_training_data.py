@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from emberlake.llm import passages, queries
+from emberlake.llm import byte_network, passages, queries
 from emberlake.llm.adaptive_quality import judge_quality
 from emberlake.llm.bpe_automaton import compile_merges
 from emberlake.llm.bpe_text import with_token_ids
-from emberlake.llm.byte_network import fit_quality, with_quality
+from emberlake.llm.byte_network import fit_quality, train, with_quality
 from emberlake.llm.components import component_ids
 from emberlake.llm.jaccard_join import near_duplicates
 from emberlake.llm.mixing import mix_sources
@@ -230,17 +230,26 @@ def test_top_products_equal_brute_force(spark):
 def test_network_tells_junk_from_prose(spark):
     rows = [(k, prose(k, 80) if k % 2 else " ".join(f"{w}{'#$&'[k % 3] * 3}" for w in prose(k, 80).split()), k % 2) for k in range(160)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scored = with_quality(docs.withColumn("score", F.lit("clash")), fit_quality(docs.where("doc_id < 120")))
+    scored = with_quality(docs.withColumn("score", F.lit("clash")), fit_quality(docs, docs.where("doc_id < 120")))
     assert all((r["score"] >= 0.7) == (r["quality"] == 1) for r in scored.where("doc_id >= 120").collect())
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x"), (4, "y" * 200_000)], "doc_id long, text string")
-    assert all(0 <= r["score"] <= 1 for r in with_quality(odd, fit_quality(docs.limit(0))).collect())
+    assert all(0 <= r["score"] <= 1 for r in with_quality(odd, fit_quality(docs, docs.limit(0))).collect())
+
+
+def test_long_texts_score_the_same_in_pieces(monkeypatch):
+    net = train([prose(k, 80).encode() if k % 2 else b"#$& " * 99 for k in range(20)], [k % 2 for k in range(20)], epochs=2)
+    data = np.frombuffer((prose(1, 900) + " la la la" * 90 + prose(2, 900)).encode(), np.uint8)
+    texts = [data[:n] for n in (0, 3, 6, 255, 256, 260, 261, 262, 517, len(data))]
+    whole = [net.score(t) for t in texts]
+    monkeypatch.setattr(byte_network, "_PIECE", 1)
+    assert [net.score(t) for t in texts] == pytest.approx(whole, abs=1e-12)
 
 
 def test_network_learns_from_the_ends_of_long_texts(spark):
     # Made up: half of the texts turn into symbols after 5,000 good bytes.
     rows = [(k, f"{prose(k, 900)[:5000]} {prose(500 + k, 150) if k % 2 else '#$& ' * 200}", k % 2) for k in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scored = with_quality(docs, fit_quality(docs.where("doc_id < 90"))).where("doc_id >= 90").collect()
+    scored = with_quality(docs, fit_quality(docs, docs.where("doc_id < 90"))).where("doc_id >= 90").collect()
     assert all((r["score"] >= 0.5) == (r["quality"] == 1) for r in scored)
 
 

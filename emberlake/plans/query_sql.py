@@ -480,6 +480,30 @@ SELECT sensor_id, days, last_date, battery_pct, CASE WHEN abs(slope) < 0.000001
 FROM lines"""
 )
 
+_BREAKS = " OR ".join([f"{c} IS NULL" for c in REQUIRED] + [f"isnan({c}) OR isinf({c}) OR {c} < {lo}" + (f" OR {c} > {hi}" if hi is not None else "") for c, (lo, hi) in RANGES.items()])
+_CLAIMS = ", ".join(["zone_id", *MEASURES])
+# Blocked days: rows that break a rule or disagree with others of their key go, and one of each other key is checked anew.
+SALVAGE_DAYS_SQL = (
+    GATE_AND_MARTS
+    + f""",
+blocked AS (SELECT c.* FROM calendar c JOIN gate g USING (network_id, logical_date) WHERE NOT g.passed),
+treated AS (SELECT s.*, coalesce({_BREAKS}, false) AS breaks FROM silver s JOIN blocked USING (network_id, logical_date)),
+settled AS (
+  SELECT network_id, logical_date, sensor_id, timestamp, count(*) AS n, count(DISTINCT ({_CLAIMS})) AS claims, {", ".join(f"min({c}) AS {c}" for c in _CLAIMS.split(", "))}
+  FROM treated WHERE NOT breaks GROUP BY network_id, logical_date, sensor_id, timestamp),
+rest AS (SELECT * FROM settled WHERE claims = 1),
+outcome AS (
+  WITH silver AS (SELECT * FROM rest), calendar AS (SELECT * FROM blocked),"""
+    + ",".join([PROFILE, REPORT])
+    + """
+  SELECT network_id, logical_date, passed, issue_count FROM gate)
+SELECT network_id, logical_date, coalesce(a.n, 0) AS silver_rows, coalesce(a.n, 0) - coalesce(k.n, 0) AS quarantined,
+  coalesce(k.n, 0) - coalesce(k.kept, 0) AS repeats, coalesce(k.kept, 0) AS kept, o.issue_count, o.passed
+FROM outcome o
+LEFT JOIN (SELECT network_id, logical_date, count(*) AS n FROM treated GROUP BY ALL) a USING (network_id, logical_date)
+LEFT JOIN (SELECT network_id, logical_date, CAST(sum(n) AS BIGINT) AS n, count(*) AS kept FROM rest GROUP BY ALL) k USING (network_id, logical_date)"""
+)
+
 
 def sql_by_query() -> dict[str, str]:
     """Query name -> DuckDB SQL, for the queries whose result the SQL states exactly."""
@@ -518,4 +542,5 @@ def sql_by_query() -> dict[str, str]:
         "rerun_changes": RERUN_CHANGES_SQL,
         "sensor_drift": SENSOR_DRIFT_SQL,
         "battery_forecast": BATTERY_FORECAST_SQL,
+        "salvage_days": SALVAGE_DAYS_SQL,
     }

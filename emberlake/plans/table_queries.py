@@ -19,6 +19,7 @@ from emberlake.plans.backfill import backfill_range as run_backfill
 from emberlake.plans.checked import checked_days
 from emberlake.plans.publish import LakePaths, read_silver, store_drop_log
 from emberlake.plans.publish import gated_publish as run_publish
+from emberlake.plans.salvage import salvage_days as run_salvage
 from emberlake.session import fresh_folder
 from emberlake.sources import bronze
 from emberlake.sources.days import write_days
@@ -275,6 +276,14 @@ def plan_backfills(spark: SparkSession, folder: str, lag_days: int = 0) -> DataF
     return ranges
 
 
+def salvage_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the covered period, then rescue the network-days that the gate blocked."""
+    t = load_tables(spark, folder)
+    root = fresh_folder(spark, "lake")
+    run_publish(t, root).count()
+    return run_salvage(root, checked_days(t), q.rules_from_table(t.quality_rules))
+
+
 def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What each document changed that replaced another of its network-day."""
     t = load_tables(spark, folder)

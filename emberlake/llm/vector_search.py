@@ -1,9 +1,11 @@
 """Exact search for the largest inner products, by MaxScore over vector components.
 
 Components are taken as the terms of a query. Within a shard, a term can add no more to a
-score than the shard's range of that component allows. The terms with the largest bounds are
-essential: their postings are summed for every row. The others are probed group by group,
-only for rows that can still reach the scores found so far.
+score than the shard's range of that component allows. A row that takes the least value in
+every essential term cannot reach the scores found so far, whatever the other terms add. The
+essential terms are therefore the fewest, largest bounds first, for which this holds; their
+postings are summed for every row. The others are probed group by group, only for rows that
+can still compete.
 
 Queries in blocks meet rows in shards; each meeting is one group of bounded size, and the
 best rows of all shards are merged at the end.
@@ -34,8 +36,8 @@ def max_score(query: np.ndarray, terms: np.ndarray, ranges: tuple[np.ndarray, np
     least = np.partition(first, len(first) - k)[len(first) - k] if len(first) >= k else -np.inf
     # Bounds of what all terms from some place on can add, on top of their least values.
     later = np.append(np.cumsum((low + gain)[order][::-1])[::-1], 0.0)
-    essential = max(1, len(order) // 2)
-    rows, done = np.arange(n), essential
+    reach = np.append(0.0, np.cumsum(low[order])) + later
+    rows, done = np.arange(n), min(len(order), max(1, int((reach >= least).sum())))
     score = query[order[:done]] @ terms[order[:done]]
     while True:
         if len(rows) > k and done < len(order):

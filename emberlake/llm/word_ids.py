@@ -2,7 +2,7 @@
 
 A BPE tokenizer with word ends never merges across white space, so the ids of a text
 are the ids of its white-space separated chunks in order. Natural text repeats its
-chunks, so each task encodes a chunk once and joins remembered ids. Chunks beyond ASCII
+chunks, so each task encodes a chunk once and joins remembered ids. Chunks beyond Latin
 are normalized and split by the ``tokenizers`` library itself, since other libraries know
 other versions of Unicode.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from functools import cached_property
 
 import regex
 from tokenizers import Tokenizer
@@ -20,6 +21,9 @@ from tokenizers import Tokenizer
 _CONTROLS = regex.compile(r"[\x1c-\x1f]")
 _SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 
+#: Up to this character, all are in their normal form and of the same class in every version of Unicode.
+_LATIN = "\u024f"
+
 
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
@@ -42,8 +46,7 @@ class WordTokenizer:
         if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
             raise ValueError("the tokenizer must normalize by NFC and lower case and split by one pattern into byte-level words")
         self._words = regex.compile(splits[0]["pattern"]["Regex"]).findall
-        library = Tokenizer.from_str(definition)
-        self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        self._definition = definition
         special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self._special = special
         self._cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split if special else lambda s: [s]
@@ -52,13 +55,18 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
         self._memory = memory
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
     def _chunk(self, chunk: str) -> bytes:
         if "<" in chunk and (parts := self._cut(chunk))[1:]:
             return b"".join([self._special.get(p) or self._chunk(p) for p in parts if p])
-        if not chunk.isascii():
-            return b"".join([self._encode_word(w) for w, _ in self._split(self._normalize(chunk))])
+        if max(chunk) > _LATIN:
+            words = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(chunk))
+            return b"".join([self._encode_word(w) for w, _ in words])
         words = self._words(chunk.lower())
-        if not chunk.isprintable():
+        if not (chunk.isascii() and chunk.isprintable()):
             words = ["".join([self._bytes[b] for b in w.encode()]) for w in words]
         return b"".join(map(self._encode_word, words))
 

@@ -10,7 +10,7 @@ from emberlake.operators import quality as q
 from emberlake.operators.salvage import sort_out
 from emberlake.operators.sizing import bounded_broadcast
 from emberlake.plans.publish import REPORT_SCHEMA, LakePaths, days_span, publish_gold, read_silver
-from emberlake.sources.days import read_days_or_empty, write_days
+from emberlake.sources.days import read_days_or_empty, write_groups
 from emberlake.sources.staging import stage
 
 
@@ -33,7 +33,7 @@ def salvage_days(root: str, days: DataFrame, rules: list[q.Rule]) -> DataFrame:
     wanted = bounded_broadcast(blocked.select(*keys))
     readings = stage(sort_out(read_silver(spark, root, first, last).join(wanted, keys, "left_semi"), rules), "sorted-out-readings")
 
-    write_days(readings.where(F.size("broken") > 0).drop("kept"), paths.quarantine, prefix=("network_id",), days=blocked)
+    write_groups(readings.where(F.size("broken") > 0).drop("kept"), paths.quarantine, days=blocked)
     kept = readings.where("kept").drop("kept", "broken", "copies")
     gate = stage(q.quality_gate(kept, blocked, rules), "salvage-gate")
     if not blocked.isEmpty():

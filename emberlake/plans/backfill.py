@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Stru
 from emberlake.operators.calendar import request_days
 from emberlake.plans.publish import publish_days
 from emberlake.session import join_path
-from emberlake.sources.days import read_days_or_empty, write_days
+from emberlake.sources.days import read_days_or_empty, write_groups
 from emberlake.sources.staging import stage
 from emberlake.sources.tables import LakeTables
 
@@ -48,7 +48,7 @@ def _read_ledger(spark, path: str) -> DataFrame:
 def _note_finished(asked: DataFrame, path: str, outcome: DataFrame) -> None:
     """Add the outcome of the days asked for to the ledger."""
     rows = asked.join(outcome, ["network_id", "logical_date"])
-    write_days(rows.select(*[f.name for f in LEDGER_SCHEMA.fields]), path, prefix=("run_id",))
+    write_groups(stage(rows.select(*[f.name for f in LEDGER_SCHEMA.fields]), "finished-days"), path, groups=("run_id",))
 
 
 def backfill_range(tables: LakeTables, root: str, requests: DataFrame | None = None, strict: bool = False, days_per_step: int = 31) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from emberlake import spec
 from emberlake.session import checkpoint_root
 from emberlake.sources import bronze
-from emberlake.sources.days import read_days, write_days
+from emberlake.sources.days import read_days, write_days, write_groups
+from emberlake.sources.staging import stage_documents
 from tests.lake_fixtures import envelope, item, lake, reading, silver_rows
 
 D1, D2, D3 = dt.date(2026, 7, 1), dt.date(2026, 7, 2), dt.date(2026, 7, 3)
@@ -133,3 +134,31 @@ def test_a_cluster_needs_a_shared_working_folder():
     session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def test_small_tables_have_one_folder_a_date_for_all_networks(spark, scratch):
+    day, other = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+    rows = lambda *r: spark.createDataFrame(r, "network_id long, logical_date date, n long")
+    write_groups(rows((1, day, 1), (2, day, 2), (None, day, 3), (1, other, 4)), scratch)
+    write_groups(rows((1, day, 5), (None, day, 6)), scratch, days=rows((1, other, 0)))
+    stored = read_days(spark, scratch, rows((1, day, 1)).schema).collect()
+    assert sorted((r["logical_date"], r["n"]) for r in stored) == [(day, 2), (day, 5), (day, 6)]
+    assert [p for p in os.listdir(scratch) if "=" in p] == ["year=2026"]
+
+
+def test_stored_documents_are_read_one_at_a_time(spark, capsys):
+    docs = spark.range(300).selectExpr("id", "repeat('x', 100000) AS value")
+    stored = stage_documents(docs, "documents")
+    stored.explain()
+    assert "Batched: false" in capsys.readouterr().out
+    assert stored.join(docs, ["id", "value"]).count() == 300
+
+
+def test_landed_texts_equal_assembled_documents(spark, scratch):
+    t = lake(spark, [envelope(1, 1, dt.date(2026, 7, 1)), envelope(2, 1, dt.date(2026, 7, 2))], [item(1, 'S"1', "2026-07-01T08:00:00Z", temp=None)])
+    whole = bronze.documents_from_tables(t.envelopes, t.reading_items)
+    texts = whole.select(F.to_json(F.struct(*whole.columns), {"ignoreNullFields": "false"}))
+    assert sorted(map(tuple, texts.collect())) == sorted(map(tuple, bronze.document_texts(t.envelopes, t.reading_items).select("value").collect()))
+    bronze.land_raw(whole, scratch)
+    files = [f for _, _, names in os.walk(scratch) for f in names if f.startswith("part-")]
+    assert len(files) == 2 and all(f.endswith(".gz") for f in files)

@@ -5,7 +5,8 @@ time: a word that a block repeats leaves it once, and the texts of the block kee
 places of their words in its list. Words of all blocks
 are dealt by hash, so that equal ones meet and are encoded once. Their ids go back to the
 blocks, where every text is put together again by place. A frequent word is thus sent once
-for each block and not each time it is written.
+for each block and not each time it is written. The places of a text are sent once and wait
+where its block is put together.
 
 Decoding joins ids with the table of the tokens' bytes.
 """
@@ -32,6 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLOCK = 1 << 24
 #: Shares of all words for each shuffle partition; a share is encoded in one place.
 SHARES = 4
+#: Shares at most. Every block sends a row for each share, so their number must not grow with the blocks.
+MOST_SHARES = 512
 #: Words of a share that are remembered; those after them start anew.
 MEMORY = 1_000_000
 #: Characters split at once.
@@ -111,7 +114,10 @@ def _unpack(data: bytes) -> list[np.ndarray]:
 
 
 def _block_rows(batches: Iterable[pa.RecordBatch], patterns: tuple[str, str, str], chars: int, dealt: int) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: texts with the places of their words in their block's list, and a share of that list."""
+    """Rows of two kinds: texts with the places of their words in their block's list, and a share of that list.
+
+    ``meets`` says which rows come together: those of a block's texts, or those of a share from all blocks.
+    """
     from pyspark import TaskContext
 
     split = word_splitter(patterns)
@@ -123,7 +129,7 @@ def _block_rows(batches: Iterable[pa.RecordBatch], patterns: tuple[str, str, str
 
     def texts() -> pa.RecordBatch:
         data = _pack(np.array([len(f) for f in found]), np.concatenate(found))
-        return pa.RecordBatch.from_arrays([pa.array([block]), pa.nulls(1, pa.int32()), pa.array([ids], pa.list_(pa.int64())), pa.array([data]), pa.nulls(1, pa.binary())], names)
+        return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([block]), pa.nulls(1, pa.int32()), pa.array([ids], pa.list_(pa.int64())), pa.array([data]), pa.nulls(1, pa.binary())], names)
 
     def words() -> Iterator[pa.RecordBatch]:
         every = list(places)
@@ -135,13 +141,13 @@ def _block_rows(batches: Iterable[pa.RecordBatch], patterns: tuple[str, str, str
             if low < high:
                 own = order[low:high]
                 part = [every[k] for k in own.tolist()]
-                rows.append((share, _pack(own, np.array(list(map(len, part)))), zstandard.compress("".join(part).encode("utf-8", "replace"))))
+                rows.append((share, _pack(np.diff(own, prepend=0), np.array(list(map(len, part)))), zstandard.compress("".join(part).encode("utf-8", "replace"))))
         if rows:
             share, data, spelled = zip(*rows, strict=True)
             n = len(rows)
-            yield pa.RecordBatch.from_arrays([pa.array([block] * n), pa.array(share, pa.int32()), pa.nulls(n, pa.list_(pa.int64())), pa.array(data), pa.array(spelled)], names)
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - k for k in share], pa.int64()), pa.array([block] * n), pa.array(share, pa.int32()), pa.nulls(n, pa.list_(pa.int64())), pa.array(data), pa.array(spelled)], names)
 
-    names = ["block", "share", "doc_ids", "data", "words"]
+    names = ["meets", "block", "share", "doc_ids", "data", "words"]
     for batch in batches:
         for doc_id, text in zip(*batch.columns, strict=True):
             text = text.as_py() or ""
@@ -161,18 +167,17 @@ def _block_rows(batches: Iterable[pa.RecordBatch], patterns: tuple[str, str, str
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """Ids in place of words, whose shares come in order; rows of texts pass through."""
+    """Ids in place of words, whose shares come in order; rows of texts are left out."""
     encode = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     known: dict[str, list[int]] = {}
     now = None
     for batch in batches:
-        data = batch["data"].to_pylist()
-        for k, (share, words) in enumerate(zip(batch["share"].to_pylist(), batch["words"].to_pylist(), strict=True)):
-            if share is None:
-                continue
+        batch = batch.filter(batch["share"].is_valid())
+        data = []
+        for share, packed, words in zip(*(batch[c].to_pylist() for c in ("share", "data", "words")), strict=True):
             if share != now or len(known) > MEMORY:
                 known, now = {}, share
-            places, sizes = _unpack(data[k])
+            steps, sizes = _unpack(packed)
             ends = np.cumsum(sizes).tolist()
             text = zstandard.decompress(words).decode()
             found = []
@@ -182,8 +187,8 @@ def _encoded(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iter
                 if ids is None:
                     ids = known[word] = encode(word)
                 found.append(ids)
-            data[k] = _pack(places, np.array(list(map(len, found))), np.fromiter(chain.from_iterable(found), np.uint32))
-        yield pa.RecordBatch.from_arrays([batch["block"], batch["doc_ids"], pa.array(data, pa.binary())], ["block", "doc_ids", "data"])
+            data.append(_pack(steps, np.array(list(map(len, found))), np.fromiter(chain.from_iterable(found), np.uint32)))
+        yield pa.RecordBatch.from_arrays([batch["block"], pa.array(data, pa.binary())], ["block", "data"])
 
 
 def _slices(values: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -198,14 +203,14 @@ def _bounds(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(rows), "<u4"), np.cumsum([0, *(len(r) // 4 for r in rows)])
 
 
-def _put_together(rows: pa.Table) -> pa.Table:
+def _put_together(texts: pa.Table, coded: pa.Table) -> pa.Table:
     """The ids of all texts of a block, word by word."""
-    of_words = [_unpack(d) for d in rows.filter(rows["doc_ids"].is_null())["data"].to_pylist()]
-    places, sizes, ids = (np.concatenate(c) for c in zip(*of_words, strict=True)) if of_words else [np.zeros(0, np.uint32)] * 3
+    texts = texts.filter(texts["doc_ids"].is_valid())
+    of_words = [_unpack(d) for d in coded["data"].to_pylist()]
+    places, sizes, ids = (np.concatenate(c) for c in zip(*((np.cumsum(steps), *rest) for steps, *rest in of_words), strict=True)) if of_words else [np.zeros(0, np.uint32)] * 3
     at = np.zeros(len(places) + 1, np.int32)
     np.cumsum(4 * sizes, out=at[1:])
     words = pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(at), pa.py_buffer(ids.tobytes())]).take(pa.array(np.argsort(places)))
-    texts = rows.filter(rows["doc_ids"].is_valid())
     out = []
     for data in texts["data"].to_pylist():
         sizes, places = _unpack(data)
@@ -224,12 +229,12 @@ def byte_level_ids(docs: DataFrame, ranks: dict[bytes, int], block_chars: int =
     patterns = split_patterns()
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    dealt = SHARES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.mapInArrow(lambda batches: _block_rows(batches, patterns, block_chars, dealt), "block long, share int, doc_ids array<long>, data binary, words binary")
-    # Words meet their equals; texts only pass by.
-    met = rows.repartition(F.xxhash64("share", F.when(F.col("share").isNull(), F.xxhash64("block", "doc_ids")))).sortWithinPartitions("share")
-    coded = met.mapInArrow(lambda batches: _encoded(batches, shared.value), "block long, doc_ids array<long>, data binary")
-    return coded.groupBy("block").applyInArrow(_put_together, "doc_id long, ids binary")
+    dealt = min(MOST_SHARES, SHARES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = docs.mapInArrow(lambda batches: _block_rows(batches, patterns, block_chars, dealt), "meets long, block long, share int, doc_ids array<long>, data binary, words binary")
+    # Both sides below read this one shuffle: texts stay where it puts them, only the ids of words move on.
+    met = rows.repartition("meets")
+    coded = met.sortWithinPartitions("share").mapInArrow(lambda batches: _encoded(batches, shared.value), "block long, data binary")
+    return met.groupBy("meets").cogroup(coded.groupBy("block")).applyInArrow(_put_together, "doc_id long, ids binary")
 
 
 def with_spelled_ids(coded: DataFrame, **tables: dict[int, bytes]) -> DataFrame:

@@ -44,6 +44,14 @@ def test_blocks_and_slices_of_any_size_give_the_same_ids(spark, ranks, library,
     assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in found} == {k: library.encode_ordinary(t) for k, t in enumerate(texts)}
 
 
+def test_places_of_words_are_sent_once(spark, ranks, library):
+    texts = [f"made up text {k} of a few words" for k in range(200)]
+    coded = byte_level_ids(spark.createDataFrame(enumerate(texts), "doc_id long, text string").coalesce(1), ranks)
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in coded.collect()} == {k: library.encode_ordinary(t) for k, t in enumerate(texts)}
+    ran = coded._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in ran and ran.count("MapInArrow") == 2, "both sides must read one shuffle of the texts"
+
+
 def test_every_character_is_split_as_the_library_does(ranks, library):
     text = "".join(f"a{chr(c)} 1{chr(c)}" for c in range(0x33000) if not 0xD800 <= c < 0xE000)
     words = [w for part in word_splitter(split_patterns())(text) for w in part]

@@ -4,6 +4,7 @@ import os
 from types import SimpleNamespace
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from emberlake import spec
@@ -162,3 +163,12 @@ def test_landed_texts_equal_assembled_documents(spark, scratch):
     bronze.land_raw(whole, scratch)
     files = [f for _, _, names in os.walk(scratch) for f in names if f.startswith("part-")]
     assert len(files) == 2 and all(f.endswith(".gz") for f in files)
+
+
+def test_items_of_a_document_are_sent_compressed(spark):
+    rows = [(k % 3 + 1, f"made-up reading {k} " + "x" * 80) for k in range(9000)]
+    texts = spark.createDataFrame(rows, "envelope_id long, item string").coalesce(1)
+    parts = texts.mapInArrow(bronze._packer(200_000), "envelope_id long, part binary").collect()
+    found = {k: ",".join(zstandard.decompress(p["part"]).decode() for p in parts if p["envelope_id"] == k) for k in (1, 2, 3)}
+    assert found == {k: ",".join(t for e, t in rows if e == k) for k in (1, 2, 3)}
+    assert len(parts) > 3 and sum(len(p["part"]) for p in parts) * 5 < sum(len(t) for _, t in rows)

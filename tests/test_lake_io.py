@@ -166,7 +166,7 @@ def test_landed_texts_equal_assembled_documents(spark, scratch):
 
 
 def test_items_of_a_document_are_sent_compressed(spark):
-    rows = [(k % 3 + 1, f"made-up reading {k} " + "x" * 80) for k in range(9000)]
+    rows = [(k % 3 + 1, f"made-up reading {k} " + "x" * 80) for k in range(25_000)]
     texts = spark.createDataFrame(rows, "envelope_id long, item string").coalesce(1)
     parts = texts.mapInArrow(bronze._packer(200_000), "envelope_id long, part binary").collect()
     found = {k: ",".join(zstandard.decompress(p["part"]).decode() for p in parts if p["envelope_id"] == k) for k in (1, 2, 3)}

@@ -172,3 +172,12 @@ def test_items_of_a_document_are_sent_compressed(spark):
     found = {k: ",".join(zstandard.decompress(p["part"]).decode() for p in parts if p["envelope_id"] == k) for k in (1, 2, 3)}
     assert found == {k: ",".join(t for e, t in rows if e == k) for k in (1, 2, 3)}
     assert len(parts) > 3 and sum(len(p["part"]) for p in parts) * 5 < sum(len(t) for _, t in rows)
+
+
+def test_tasks_that_assemble_documents_grow_with_the_items(spark, monkeypatch, capsys):
+    monkeypatch.setattr(bronze, "ITEMS_A_TASK", 20)
+    t = lake(spark, [envelope(k, 1, D1, hhmmss=f"0000{k:02}") for k in range(30)], [item(k % 30, "A", "2026-07-01T08:00:00Z") for k in range(401)])
+    texts = bronze.document_texts(t.envelopes, t.reading_items)
+    texts.explain()
+    assert ", 21), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(len(json.loads(r["value"])["readings"]) for r in texts.select("value").collect()) == [13] * 19 + [14] * 11

@@ -45,6 +45,19 @@ def test_rewrite_replaces_listed_days_only_and_clears_empty(spark, scratch):
     assert sorted(os.listdir(os.path.join(root, "network_id=1", "year=2026", "month=07"))) == ["day=01", "day=02", "day=03"]
 
 
+def test_one_task_makes_the_folders_of_a_month(spark, scratch):
+    root = os.path.join(scratch, "silver")
+    rows = [reading("A", dt.datetime(2026, 7, d, 8), logical_date=dt.date(2026, 7, d)) for d in range(1, 21)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_days(silver_rows(spark, rows), root, prefix=("network_id",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = read_days(spark, root, spec.SILVER_SCHEMA).inputFiles()
+    assert len(files) == 20
+    assert len({os.path.basename(f).split("-")[1] for f in files}) == 1
+
+
 def test_clearing_many_days_takes_as_many_jobs_as_clearing_one(spark, scratch):
     tracker, jobs = spark.sparkContext.statusTracker(), []
     many = [D1 + dt.timedelta(days=k) for k in range(20)]
